@@ -1,0 +1,74 @@
+"""What a watermarked stream emits, computed over a whole tick table.
+
+A tick log replayed as a stream arrives in micro-batches, one per whole
+minute of fetch_time, in ascending order. The watermark of a batch is the
+greatest event time seen in earlier batches minus the allowed delay; a tick
+counts in a window only if the window ends after its batch's watermark. This
+module derives the same result in one batch job: per-batch watermarks come
+from a running max over the per-batch maxima (one row per poll minute, so
+that step is bounded by the time span, not by the number of ticks), every
+tick carries its batch's watermark into the bucketed window aggregation, and
+the final watermark decides which windows an append-mode stream has emitted.
+
+It serves backfills and audits of the streaming jobs, where replaying
+thousands of micro-batches one by one would be needlessly slow.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickscope.functions.times import duration_micros
+from tickscope.operators.metrics import DEFAULT_SIZE, DEFAULT_SLIDE, finish_partials, window_partials
+from tickscope.schemas import WINDOW_METRICS_COLUMNS
+
+BATCH_MICROS = 60_000_000
+
+
+def batch_watermarks(ticks: DataFrame, delay_micros: int, batch_micros: int = BATCH_MICROS):
+    """(batch, wm): each arrival batch and the watermark its ticks are checked against.
+
+    ``wm`` is null for the first batch (no watermark yet).
+    """
+    fetch = F.unix_micros("fetch_time")
+    per_batch = ticks.groupBy((fetch - F.pmod(fetch, F.lit(batch_micros))).alias("batch")).agg(
+        F.max(F.unix_micros("datetime")).alias("max_event"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select(
+        "batch", (F.max("max_event").over(earlier) - F.lit(delay_micros)).alias("wm"))
+
+
+def streamed_partials(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE,
+                      delay: str = "10 minutes", batch_micros: int = BATCH_MICROS) -> DataFrame:
+    """Window partials over the ticks a watermarked stream would have counted."""
+    delay_us = duration_micros(delay)
+    fetch = F.unix_micros("fetch_time")
+    tagged = ticks.withColumn("batch", fetch - F.pmod(fetch, F.lit(batch_micros)))
+    marks = batch_watermarks(ticks, delay_us, batch_micros)
+    tagged = tagged.join(marks, "batch", "left")
+    return window_partials(
+        tagged, size, slide, keys=["wm"],
+        counts_in=lambda start, end: F.col("wm").isNull() | (end > F.col("wm")),
+    )
+
+
+def final_watermark(ticks: DataFrame, delay: str = "10 minutes"):
+    """Watermark after the last batch: greatest event time minus the delay (a scalar subquery)."""
+    return ticks.select(F.max(F.unix_micros("datetime")) - F.lit(duration_micros(delay))).scalar()
+
+
+def appended_windows(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE,
+                     delay: str = "10 minutes") -> DataFrame:
+    """Windows an append-mode stream has emitted: those ending at or before the final watermark."""
+    size_us = duration_micros(size)
+    parts = streamed_partials(ticks, size, slide, delay)
+    done = parts.where(F.col("start") + F.lit(size_us) <= final_watermark(ticks, delay))
+    return finish_partials(done, size).select(*WINDOW_METRICS_COLUMNS)
+
+
+def updated_windows(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE,
+                    delay: str = "10 minutes") -> DataFrame:
+    """Last values an update-mode stream emitted for every window that counted a tick."""
+    return finish_partials(streamed_partials(ticks, size, slide, delay), size).select(
+        *WINDOW_METRICS_COLUMNS)

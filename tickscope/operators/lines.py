@@ -40,23 +40,23 @@ def parse_metric_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     f = F.split(F.col(line_col), ",", -1)
     n = F.size(f)
-    ws_text = f[0]
+    ws_text = F.get(f, 0)
     ws = F.when(ws_text.rlike(LINE_TIME_RE),
                 F.try_to_timestamp(F.concat(ws_text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
-    avg_ok, avg = _number(f[2])
-    vol_ok, vol = _number(f[3])
-    pct_text = f[4]
+    avg_ok, avg = _number(F.get(f, 2))
+    vol_ok, vol = _number(F.get(f, 3))
+    pct_text = F.get(f, 4)
     pct_dash = pct_text == F.lit(MISSING)
     pct_body = F.regexp_extract(pct_text, r"^(.*)%$", 1)
     pct_ok = pct_dash | (pct_text.endswith("%") & pct_body.rlike(DECIMAL_RE))
     pct = F.when(~pct_dash & pct_ok, pct_body.cast("double") + F.lit(0.0))
-    st_ok, st = _number(f[5], INTEGER_RE, "int")
+    st_ok, st = _number(F.get(f, 5), INTEGER_RE, "int")
     ok = (n == 6) & ws.isNotNull() & avg_ok & vol_ok & pct_ok & st_ok
     return (
         lines.where(F.col(line_col) != "")
         .withColumn("ok", F.coalesce(ok, F.lit(False)))
         .withColumn("window_start", ws)
-        .withColumn("ticker", f[1])
+        .withColumn("ticker", F.get(f, 1))
         .withColumn("avg_price", avg)
         .withColumn("volatility", vol)
         .withColumn("pct_change", pct)

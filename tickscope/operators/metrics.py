@@ -32,16 +32,19 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def bucket_stats(ticks: DataFrame, step_micros: int) -> DataFrame:
+def bucket_stats(ticks: DataFrame, step_micros: int, keys=()) -> DataFrame:
     """Per ticker and epoch-aligned bucket of ``step_micros``: partial aggregates.
 
-    Columns: ticker, bucket (micros since epoch), n_rows, n, total, m2, status.
+    Columns: ticker, bucket (micros since epoch), any extra ``keys``, n_rows,
+    n, total, m2, status.
     """
-    t = clean_ticks(ticks)
+    keys = list(keys)
+    t = ticks.where(F.col("datetime").isNotNull()).select(
+        "ticker", "datetime", nan_to_null("close").alias("close"), "market_status", *keys)
     us = F.unix_micros("datetime")
     return (
         t.withColumn("bucket", us - F.pmod(us, F.lit(step_micros)))
-        .groupBy("ticker", "bucket")
+        .groupBy("ticker", "bucket", *keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("close").alias("n"),
@@ -75,18 +78,20 @@ def _combine(parts: Column, n: Column, total: Column) -> Column:
 
 
 def window_partials(ticks: DataFrame, size: str = DEFAULT_SIZE,
-                    slide: str = DEFAULT_SLIDE) -> DataFrame:
+                    slide: str = DEFAULT_SLIDE, keys=(), counts_in=None) -> DataFrame:
     """Mergeable per-window aggregates: ticker, start (micros), n_ticks, n, total, m2, status.
 
     Windows are [s, s+size) with s a multiple of ``slide`` since the epoch;
-    only windows holding a tick give a row. Two partial rows of the same
+    only windows holding a tick give a row. ``keys`` are extra tick columns
+    carried to the bucket level, and ``counts_in(start, end)`` (micros) may
+    decide per bucket and window whether its ticks count. Two partial rows of the same
     window merge with :func:`merge_partials`, so a stored table can absorb
     late ticks without rereading earlier ones.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     step = gcd(size_us, slide_us)
     per = -(-size_us // slide_us)  # windows a bucket can fall in
-    buckets = bucket_stats(ticks, step).repartition("ticker")
+    buckets = bucket_stats(ticks, step, keys).repartition("ticker")
 
     top = F.col("bucket") - F.pmod(F.col("bucket"), F.lit(slide_us))
     if per == 1:
@@ -99,6 +104,8 @@ def window_partials(ticks: DataFrame, size: str = DEFAULT_SIZE,
             )
             .where(F.col("start") > F.col("bucket") - F.lit(size_us))
         )
+    if counts_in is not None:
+        starts = starts.where(counts_in(F.col("start"), F.col("start") + F.lit(size_us)))
     part = F.when(F.col("n") > 0, F.struct("n", "total", "m2"))
     agg = starts.groupBy("ticker", "start").agg(
         F.sum("n_rows").alias("n_ticks"),
@@ -198,3 +205,22 @@ def tumbling_metrics(ticks: DataFrame, size: str = "1 minute") -> DataFrame:
     m = window_metrics(ticks, size, size, with_counts=True)
     return m.select("window_start", "ticker", "avg_price", "volatility", "market_status",
                     "n_ticks")
+
+
+def metrics_of_prices(prices: Column) -> tuple[Column, Column]:
+    """(avg_price, volatility) of an array of non-null prices, by the same rules.
+
+    The exact decimal mean and the sample deviation taken from the smallest
+    price, as in the bucketed path. Used by streaming aggregates, whose state
+    holds the window's prices.
+    """
+    n = F.size(prices)
+    zero = F.lit(0).cast("decimal(38,6)")
+    total = F.aggregate(prices, zero, lambda acc, x: acc + x.cast("decimal(18,6)"))
+    avg = F.when(n > 0, exact_mean(total, n))
+    r = F.array_min(prices)
+    s1 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - r))
+    s2 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - r) * (x - r))
+    m2 = F.greatest(s2 - s1 * s1 / n.cast("double"), F.lit(0.0))
+    vol = F.when(n >= 2, F.sqrt(m2 / (n - 1).cast("double")))
+    return avg, vol

@@ -64,6 +64,7 @@ def _combine(parts: Column, n: Column, total: Column) -> Column:
     the result carries no cancellation from the price level. ``total`` is
     unused here and kept for symmetry with the mean.
     """
+    parts = F.array_sort(parts)  # a fixed order, whatever order the buckets arrived in
     means = F.transform(parts, lambda p: exact_mean(p["total"], p["n"]))
     r = F.array_min(means)
     cnt = n.cast("double")

@@ -8,6 +8,8 @@ from tickscope.functions.text import EXTRACT_TIME_FORMAT
 from tickscope.schemas import METRICS_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 
 TICK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+# Tickers are compared exactly; Spark would otherwise trim them on write.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -17,6 +19,7 @@ def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("recursiveFileLookup", True)
         .option("timestampFormat", TICK_TIME_FORMAT)
+        .options(**KEEP_SPACES)
         .csv(path)
     )
 
@@ -28,7 +31,8 @@ def append_ticks(ticks: DataFrame, path: str) -> None:
     folder sees every poll. Times carry their offset.
     """
     (ticks.select(*TICK_COLUMNS).write.mode("append")
-     .option("header", True).option("timestampFormat", TICK_TIME_FORMAT).csv(path))
+     .option("header", True).option("timestampFormat", TICK_TIME_FORMAT)
+     .options(**KEEP_SPACES).csv(path))
 
 
 def write_metrics_extract(metrics: DataFrame, path: str) -> None:
@@ -38,6 +42,7 @@ def write_metrics_extract(metrics: DataFrame, path: str) -> None:
      .option("timestampFormat", EXTRACT_TIME_FORMAT)
      .option("nullValue", "")
      .option("emptyValue", "")
+     .options(**KEEP_SPACES)
      .csv(path))
 
 
@@ -53,6 +58,7 @@ def read_metrics_extract(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "part-*.csv")
         .option("timestampFormat", EXTRACT_TIME_FORMAT)
         .option("mode", "PERMISSIVE")
+        .options(**KEEP_SPACES)
         .csv(path)
     )
 
@@ -61,4 +67,4 @@ def export_ticker_csv(history: DataFrame, path: str) -> None:
     """One ticker's relabelled history as UTF-8 CSV, oldest first, in a single file."""
     (history.coalesce(1).sortWithinPartitions("Time").write.mode("overwrite")
      .option("header", True).option("timestampFormat", EXTRACT_TIME_FORMAT)
-     .option("encoding", "UTF-8").csv(path))
+     .option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path))

@@ -36,7 +36,7 @@ def bucket_stats(ticks: DataFrame, step_micros: int, keys=()) -> DataFrame:
     """Per ticker and epoch-aligned bucket of ``step_micros``: partial aggregates.
 
     Columns: ticker, bucket (micros since epoch), any extra ``keys``, n_rows,
-    n, total, m2, status.
+    n, total, m2, status and mean (exact mean of the bucket's closes).
     """
     keys = list(keys)
     t = ticks.where(F.col("datetime").isNotNull()).select(
@@ -52,6 +52,7 @@ def bucket_stats(ticks: DataFrame, step_micros: int, keys=()) -> DataFrame:
             F.coalesce(F.var_pop("close") * F.count("close"), F.lit(0.0)).alias("m2"),
             F.max("market_status").alias("status"),
         )
+        .withColumn("mean", exact_mean("total", "n"))
     )
 
 
@@ -92,7 +93,7 @@ def window_partials(ticks: DataFrame, size: str = DEFAULT_SIZE,
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     step = gcd(size_us, slide_us)
     per = -(-size_us // slide_us)  # windows a bucket can fall in
-    buckets = bucket_stats(ticks, step, keys).repartition("ticker")
+    buckets = bucket_stats(ticks, step, keys)
 
     top = F.col("bucket") - F.pmod(F.col("bucket"), F.lit(slide_us))
     if per == 1:
@@ -107,18 +108,25 @@ def window_partials(ticks: DataFrame, size: str = DEFAULT_SIZE,
         )
     if counts_in is not None:
         starts = starts.where(counts_in(F.col("start"), F.col("start") + F.lit(size_us)))
-    part = F.when(F.col("n") > 0, F.struct("n", "total", "m2"))
-    agg = starts.groupBy("ticker", "start").agg(
+    # Deviations are taken from a reference r, the smallest bucket mean of the
+    # window: for nearby prices mean_b - r is exact in double arithmetic, so
+    # M2 = sum(m2_b + n_b d_b^2) - (sum(n_b d_b))^2 / n carries no
+    # cancellation from the price level.
+    ref = F.min("mean").over(Window.partitionBy("ticker", "start"))
+    dev = F.coalesce(F.col("mean") - F.col("r"), F.lit(0.0))
+    nd = F.col("n").cast("double")
+    agg = starts.withColumn("r", ref).groupBy("ticker", "start").agg(
         F.sum("n_rows").alias("n_ticks"),
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
-        F.collect_list(part).alias("parts"),
+        F.sum(nd * dev).alias("s1"),
+        F.sum(F.col("m2") + nd * dev * dev).alias("s2"),
         F.max("status").alias("status"),
     )
-    return agg.select(
-        "ticker", "start", "n_ticks", "n", "total",
-        _combine(F.col("parts"), F.col("n"), F.col("total")).alias("m2"), "status",
-    )
+    m2 = F.when(F.col("n") > 0, F.greatest(
+        F.col("s2") - F.col("s1") * F.col("s1") / F.col("n").cast("double"), F.lit(0.0)))
+    return agg.select("ticker", "start", "n_ticks", "n", "total",
+                      F.coalesce(m2, F.lit(0.0)).alias("m2"), "status")
 
 
 def merge_partials(a: str, b: str) -> list[Column]:

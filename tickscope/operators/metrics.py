@@ -90,10 +90,20 @@ def window_partials(ticks: DataFrame, size: str = DEFAULT_SIZE,
     window merge with :func:`merge_partials`, so a stored table can absorb
     late ticks without rereading earlier ones.
     """
+    step = bucket_micros(size, slide)
+    return partials_from_buckets(bucket_stats(ticks, step, keys), size, slide, counts_in)
+
+
+def bucket_micros(size: str, slide: str) -> int:
+    """Bucket width: the greatest common step of window size and slide."""
+    return gcd(duration_micros(size), duration_micros(slide))
+
+
+def partials_from_buckets(buckets: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE,
+                          counts_in=None) -> DataFrame:
+    """Window partials from bucket partials (see :func:`bucket_stats` for the columns)."""
     size_us, slide_us = duration_micros(size), duration_micros(slide)
-    step = gcd(size_us, slide_us)
     per = -(-size_us // slide_us)  # windows a bucket can fall in
-    buckets = bucket_stats(ticks, step, keys)
 
     top = F.col("bucket") - F.pmod(F.col("bucket"), F.lit(slide_us))
     if per == 1:
@@ -108,11 +118,16 @@ def window_partials(ticks: DataFrame, size: str = DEFAULT_SIZE,
         )
     if counts_in is not None:
         starts = starts.where(counts_in(F.col("start"), F.col("start") + F.lit(size_us)))
-    # Deviations are taken from a reference r, the smallest bucket mean of the
-    # window: for nearby prices mean_b - r is exact in double arithmetic, so
-    # M2 = sum(m2_b + n_b d_b^2) - (sum(n_b d_b))^2 / n carries no
-    # cancellation from the price level.
-    ref = F.min("mean").over(Window.partitionBy("ticker", "start"))
+    # Deviations are taken from a reference r, the bucket mean closest to the
+    # window's mean: for nearby prices mean_b - r is exact in double
+    # arithmetic, and M2 = sum(m2_b + n_b d_b^2) - (sum(n_b d_b))^2 / n then
+    # carries no cancellation from the price level or from outliers.
+    w = Window.partitionBy("ticker", "start")
+    nd_b = F.col("n").cast("double")
+    rough = F.sum(nd_b * F.col("mean")).over(w) / F.sum(nd_b).over(w)
+    starts = starts.withColumn("_rough", rough)
+    ref = F.min(F.when(F.col("n") > 0, F.struct(F.abs(F.col("mean") - F.col("_rough")).alias("d"),
+                                                 F.col("mean").alias("m")))).over(w)["m"]
     dev = F.coalesce(F.col("mean") - F.col("r"), F.lit(0.0))
     nd = F.col("n").cast("double")
     agg = starts.withColumn("r", ref).groupBy("ticker", "start").agg(
@@ -219,15 +234,17 @@ def tumbling_metrics(ticks: DataFrame, size: str = "1 minute") -> DataFrame:
 def metrics_of_prices(prices: Column) -> tuple[Column, Column]:
     """(avg_price, volatility) of an array of non-null prices, by the same rules.
 
-    The exact decimal mean and the sample deviation taken from the smallest
-    price, as in the bucketed path. Used by streaming aggregates, whose state
+    The exact decimal mean and the sample deviation taken from the price
+    closest to the mean, as in the bucketed path. Used by streaming aggregates, whose state
     holds the window's prices.
     """
     n = F.size(prices)
     zero = F.lit(0).cast("decimal(38,6)")
     total = F.aggregate(prices, zero, lambda acc, x: acc + x.cast("decimal(18,6)"))
     avg = F.when(n > 0, exact_mean(total, n))
-    r = F.array_min(prices)
+    rough = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + x) / n.cast("double")
+    r = F.array_min(F.transform(prices, lambda x: F.struct(F.abs(x - rough).alias("d"),
+                                                           x.alias("x"))))["x"]
     s1 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - r))
     s2 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - r) * (x - r))
     m2 = F.greatest(s2 - s1 * s1 / n.cast("double"), F.lit(0.0))

@@ -87,3 +87,24 @@ def test_snapshot_keeps_newest_whole_row(spark):
     snap = {r["ticker"]: r for r in latest_snapshot(metrics_rows(spark, rows)).collect()}
     assert snap["A"]["avg_price"] is None and snap["A"]["market_status"] == 0
     assert snap["B"]["pct_change"] == 3.0
+
+
+def test_history_export_labels_and_order(spark):
+    from tickscope.operators.views import history_table, newest_first, union_metrics
+    t = dt.datetime(2024, 1, 2, 10, 0)
+    a = metrics_rows(spark, [(t, "A", 1.0, None, None, 0), (t + dt.timedelta(minutes=1), "A", 2.0, 0.5, 100.0, 1)])
+    b = metrics_rows(spark, [(t, "A", 1.0, None, None, 0)]).drop("pct_change")
+    both = union_metrics(a, b)
+    assert both.count() == 3 and both.where(F.col("pct_change").isNull()).count() == 2
+    rows = newest_first(history_table(a)).collect()
+    assert [r["Market Status"] for r in rows] == ["Open", "Closed"]
+    assert rows[0]["Percent Change"] == 100.0 and rows[0].asDict().keys() >= {"Time", "ticker", "Average Price"}
+
+
+def test_stamp_fetch_time_whole_seconds(spark):
+    from tickscope.operators.ticks import stamp_fetch_time
+    df = spark.createDataFrame([("A",), ("B",)], "ticker string")
+    got = {r["fetch_time"] for r in stamp_fetch_time(df, "2024-01-02 10:05:30.75").collect()}
+    assert got == {dt.datetime(2024, 1, 2, 10, 5, 30)}
+    now = {r["fetch_time"] for r in stamp_fetch_time(df).collect()}
+    assert len(now) == 1 and next(iter(now)).microsecond == 0

@@ -200,6 +200,24 @@ def history_table(metrics: DataFrame) -> DataFrame:
     )
 
 
+def newest_first(history: DataFrame) -> DataFrame:
+    """The relabelled history table in reverse time order."""
+    return history.orderBy(F.col("Time").desc())
+
+
+def union_metrics(*parts: DataFrame) -> DataFrame:
+    """Concatenates metric parts by column name, keeping repeated rows.
+
+    A column missing from a part is null there.
+    """
+    if not parts:
+        raise ValueError("union_metrics needs at least one part")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def recent_window(metrics: DataFrame, span_micros: int, as_of=None) -> DataFrame:
     """Rows with as_of - span <= window_start <= as_of (both ends inclusive).
 

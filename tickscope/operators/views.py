@@ -221,12 +221,20 @@ def union_metrics(*parts: DataFrame) -> DataFrame:
 def recent_window(metrics: DataFrame, span_micros: int, as_of=None) -> DataFrame:
     """Rows with as_of - span <= window_start <= as_of (both ends inclusive).
 
-    Without ``as_of`` the anchor is the newest window_start, taken as a scalar
-    subquery so no row of the metrics is joined or broadcast.
+    Without ``as_of`` the anchor is the newest window_start. It is fetched as
+    one scalar first, so the range reaches the scan as literals and a metrics
+    table partitioned by date reads only the partitions of the span.
     """
     if as_of is None:
-        anchor = metrics.select(F.max("window_start")).scalar()
+        top = metrics.agg(F.unix_micros(F.max("window_start"))).first()[0]
+        if top is None:
+            return metrics.where(F.lit(False))
+        anchor = F.timestamp_micros(F.lit(top))
+        lo = F.timestamp_micros(F.lit(top - span_micros))
     else:
         anchor = F.lit(as_of).cast("timestamp")
-    lo = F.timestamp_micros(F.unix_micros(anchor) - F.lit(span_micros))
-    return metrics.where((F.col("window_start") >= lo) & (F.col("window_start") <= anchor))
+        lo = F.timestamp_micros(F.unix_micros(anchor) - F.lit(span_micros))
+    cond = (F.col("window_start") >= lo) & (F.col("window_start") <= anchor)
+    if "date" in metrics.columns:
+        cond = cond & (F.col("date") >= utc_date(lo)) & (F.col("date") <= utc_date(anchor))
+    return metrics.where(cond)

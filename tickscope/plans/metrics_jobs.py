@@ -69,8 +69,9 @@ def recent_metrics_extract_job(spark: SparkSession, base: str, span: str = "10 m
     compare with earlier windows. The metrics are stored first, so the anchor
     (newest window_start) is read from the table rather than recomputed.
     """
-    m = metrics_with_change_job(spark, base)
-    recent = recent_window(m, duration_micros(span), as_of)
+    path = fresh_dir(spark, "metrics")
+    stored = write_metrics(metrics_table(ticks_of(spark, base)), path)
+    recent = recent_window(stored, duration_micros(span), as_of).select(*METRICS_COLUMNS)
     path = fresh_dir(spark, "recent-extract")
     write_metrics_extract(recent.select(*METRICS_COLUMNS), path)
     return read_metrics_extract(spark, path)

@@ -94,7 +94,7 @@ def reason_of(line):
 @pytest.mark.parametrize("scale", SCALES)
 def test_ingest_against_python_csv(spark, scale):
     base = data_dir(scale)
-    lines = table(base, "tick_csv_lines").drop_duplicates(["file_path", "line_no"])
+    lines = table(base, "tick_csv_lines")
     header = "datetime,open,high,low,close,volume,ticker,fetch_time,market_status"
     good, bad = {}, {}
     for fp, no, line in lines[["file_path", "line_no", "line"]].itertuples(index=False):

@@ -10,9 +10,12 @@ from tickscope.sources.tables import read_table
 
 
 def raw_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The stored CSV lines; a (file, line number) stored twice is one line."""
+    """The stored CSV lines, one row per (file, line number).
+
+    Validation is row-local, so the job is a single map stage: no shuffle.
+    """
     use_utc(spark)
-    return read_table(spark, base, "tick_csv_lines").dropDuplicates(["file_path", "line_no"])
+    return read_table(spark, base, "tick_csv_lines")
 
 
 def ingest_tick_lines(lines: DataFrame, ticks_path: str, quarantine_path: str) -> DataFrame:

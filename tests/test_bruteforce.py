@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python over the same tables."""
+"""Jobs without SQL of their own, checked against brute-force Python over the same tables."""
 
 import bisect
 import csv

@@ -57,21 +57,23 @@ def bucket_stats(ticks: DataFrame, step_micros: int, keys=()) -> DataFrame:
 
 
 def _combine(parts: Column, n: Column, total: Column) -> Column:
-    """Sum of squared deviations of merged buckets, over the prices as stored (doubles).
+    """Sum of squared deviations of merged partials, over the prices as stored (doubles).
 
-    Deviations are taken from a reference r, the smallest bucket mean of the
-    window: M2 = sum(m2_b + n_b * d_b^2) - (sum(n_b * d_b))^2 / n with
-    d_b = mean_b - r. For nearby prices d_b is exact in double arithmetic, so
-    the result carries no cancellation from the price level. ``total`` is
-    unused here and kept for symmetry with the mean.
+    Deviations are taken from an anchor price a, the partial mean closest to
+    the overall mean: M2 = sum(m2_b + n_b * d_b^2) - (sum(n_b * d_b))^2 / n with
+    d_b = mean_b - a, exact in double arithmetic for nearby prices. ``total``
+    is unused here and kept for symmetry with the mean.
     """
-    parts = F.array_sort(parts)  # a fixed order, whatever order the buckets arrived in
-    means = F.transform(parts, lambda p: exact_mean(p["total"], p["n"]))
-    r = F.array_min(means)
+    parts = F.array_sort(parts)  # a fixed order, whatever order the partials arrived in
+    means = F.transform(parts, lambda p: F.struct(
+        p["n"].cast("double").alias("w"), exact_mean(p["total"], p["n"]).alias("m")))
+    rough = F.aggregate(means, F.lit(0.0), lambda acc, x: acc + x["w"] * x["m"]) / n.cast("double")
+    a = F.array_min(F.transform(means, lambda x: F.struct(F.abs(x["m"] - rough).alias("d"),
+                                                          x["m"].alias("m"))))["m"]
     cnt = n.cast("double")
 
     def dev(p):
-        return exact_mean(p["total"], p["n"]) - r
+        return exact_mean(p["total"], p["n"]) - a
 
     s1 = F.aggregate(parts, F.lit(0.0), lambda acc, p: acc + p["n"].cast("double") * dev(p))
     s2 = F.aggregate(parts, F.lit(0.0),
@@ -118,8 +120,8 @@ def partials_from_buckets(buckets: DataFrame, size: str = DEFAULT_SIZE, slide: s
         )
     if counts_in is not None:
         starts = starts.where(counts_in(F.col("start"), F.col("start") + F.lit(size_us)))
-    # Deviations are taken from a reference r, the bucket mean closest to the
-    # window's mean: for nearby prices mean_b - r is exact in double
+    # Deviations are taken from an anchor price a, the bucket mean closest to
+    # the window's mean: for nearby prices mean_b - a is exact in double
     # arithmetic, and M2 = sum(m2_b + n_b d_b^2) - (sum(n_b d_b))^2 / n then
     # carries no cancellation from the price level or from outliers.
     w = Window.partitionBy("ticker", "start")
@@ -128,9 +130,9 @@ def partials_from_buckets(buckets: DataFrame, size: str = DEFAULT_SIZE, slide: s
     starts = starts.withColumn("_rough", rough)
     ref = F.min(F.when(F.col("n") > 0, F.struct(F.abs(F.col("mean") - F.col("_rough")).alias("d"),
                                                  F.col("mean").alias("m")))).over(w)["m"]
-    dev = F.coalesce(F.col("mean") - F.col("r"), F.lit(0.0))
+    dev = F.coalesce(F.col("mean") - F.col("anchor"), F.lit(0.0))
     nd = F.col("n").cast("double")
-    agg = starts.withColumn("r", ref).groupBy("ticker", "start").agg(
+    agg = starts.withColumn("anchor", ref).groupBy("ticker", "start").agg(
         F.sum("n_rows").alias("n_ticks"),
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
@@ -243,10 +245,10 @@ def metrics_of_prices(prices: Column) -> tuple[Column, Column]:
     total = F.aggregate(prices, zero, lambda acc, x: acc + x.cast("decimal(18,6)"))
     avg = F.when(n > 0, exact_mean(total, n))
     rough = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + x) / n.cast("double")
-    r = F.array_min(F.transform(prices, lambda x: F.struct(F.abs(x - rough).alias("d"),
+    a = F.array_min(F.transform(prices, lambda x: F.struct(F.abs(x - rough).alias("d"),
                                                            x.alias("x"))))["x"]
-    s1 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - r))
-    s2 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - r) * (x - r))
+    s1 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - a))
+    s2 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - a) * (x - a))
     m2 = F.greatest(s2 - s1 * s1 / n.cast("double"), F.lit(0.0))
     vol = F.when(n >= 2, F.sqrt(m2 / (n - 1).cast("double")))
     return avg, vol

@@ -180,3 +180,24 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark):
                    ("ticks/a.csv", 2)]
     quarantine = spark.read.parquet(f"{work}/quarantine").collect()
     assert [(r["line"], r["reason"]) for r in quarantine] == [("bad line", "field_count")]
+
+
+def test_real_ticks_one_minute_per_batch_match_batch_rules(spark, data_root):
+    # The first 40 poll minutes of the small tick log, one file per fetch
+    # minute, through Spark's own append and update streams.
+    log = spark.read.parquet(os.path.join(data_root, "sf0.001", "tick_log.parquet"))
+    first = log.agg(F.unix_micros(F.min("fetch_time"))).first()[0]
+    minute = 60_000_000
+    start = first - first % minute
+    part = log.where(F.unix_micros("fetch_time") < start + 40 * minute).select(*TICK_COLUMNS)
+    rows = part.collect()
+    folder = scratch(spark, "minutes")
+    by_minute = {}
+    for r in rows:
+        key = (int(r["fetch_time"].timestamp() * 1_000_000) - start) // minute
+        by_minute.setdefault(key, []).append(tuple(r))
+    for i, k in enumerate(sorted(by_minute)):
+        write_tick_file(folder, i, by_minute[k])
+    ticks = spark.createDataFrame(rows, TICK_SCHEMA)
+    same(keyed(S.append_metrics_from_files(spark, folder)), keyed(appended_windows(ticks)))
+    same(keyed(S.update_metrics_from_files(spark, folder)), keyed(updated_windows(ticks)))

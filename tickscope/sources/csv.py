@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.functions.text import EXTRACT_TIME_FORMAT
 from tickscope.schemas import METRICS_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 
-# Whole seconds print without a fraction; sub-second times keep their microseconds.
+# Times are written with microseconds; the reader accepts them with or without a fraction.
 TICK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 # Tickers are compared exactly; Spark would otherwise trim them on write.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

@@ -178,7 +178,8 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark):
     got = sorted((r["file_path"], r["line_no"]) for r in out.collect())
     assert got == [("ticks/2024/01/02/late/c.csv", 2), ("ticks/2024/01/02/late/c.csv", 3),
                    ("ticks/a.csv", 2)]
-    quarantine = spark.read.parquet(f"{work}/quarantine").collect()
+    from tickscope.streaming.jobs import quarantined_lines
+    quarantine = quarantined_lines(spark, f"{work}/validated").collect()
     assert [(r["line"], r["reason"]) for r in quarantine] == [("bad line", "field_count")]
 
 

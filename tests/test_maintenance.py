@@ -1,7 +1,6 @@
 """Backfill, late-tick merges, extracts and the dashboard refresh over stored tables."""
 
 import os
-import uuid
 
 from pyspark.sql import functions as F
 

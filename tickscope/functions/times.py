@@ -37,9 +37,5 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_date_of(ts: Column) -> Column:
-    return utc_date(ts)
-
-
 def truncate_seconds(ts: Column) -> Column:
     return floor_time(ts, 1_000_000)

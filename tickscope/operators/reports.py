@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.prices import is_price, nan_to_null
 from tickscope.functions.times import utc_date
-from tickscope.operators.ticks import watched_tickers
 from tickscope.schemas import TICK_COLUMNS
 
 def _open():
@@ -130,9 +129,3 @@ def approx_distinct_tickers(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-
-__all__ = [
-    "repeated_poll_report", "late_tick_report", "fallback_tick_share", "stale_ticker_report",
-    "watchlist_coverage", "bar_revision_report", "approx_close_quantiles",
-    "approx_distinct_tickers", "watched_tickers",
-]

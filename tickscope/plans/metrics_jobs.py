@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.functions.text import encode_line
-from tickscope.functions.times import duration_micros, floor_time, utc_date
+from tickscope.functions.times import duration_micros, utc_date
 from tickscope.operators.metrics import (
     DEFAULT_SIZE, DEFAULT_SLIDE, finish_partials, merge_partials, metrics_table,
     tumbling_metrics, window_metrics, window_partials, with_pct_change,
 )
 from tickscope.operators.views import recent_window
-from tickscope.schemas import METRICS_COLUMNS, WINDOW_METRICS_COLUMNS
+from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import ensure_checkpoint_dir, fresh_dir, use_utc
 from tickscope.sources.csv import read_metrics_extract, write_metrics_extract
 from tickscope.sources.tables import read_table
@@ -215,10 +215,3 @@ def merge_window_revisions_job(spark: SparkSession, base: str, cutoff=None) -> D
         .partitionBy("date").parquet(path)
     return merge_late_ticks(spark, path, ticks.where(F.col("fetch_time") >= c))
 
-
-__all__ = [
-    "window_metrics_job", "metrics_with_change_job", "hourly_metrics_job",
-    "tumbling_minute_metrics_job", "encode_metric_lines_job", "recent_metrics_extract_job",
-    "backfill_window_metrics_job", "merge_window_revisions_job", "backfill_range",
-    "merge_late_ticks", "write_metrics", "WINDOW_METRICS_COLUMNS", "floor_time",
-]

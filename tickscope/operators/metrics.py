@@ -103,28 +103,44 @@ def bucket_micros(size: str, slide: str) -> int:
 
 def partials_from_buckets(buckets: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE,
                           counts_in=None) -> DataFrame:
-    """Window partials from bucket partials (see :func:`bucket_stats` for the columns)."""
+    """Window partials from bucket partials (see :func:`bucket_stats` for the columns).
+
+    Window starts are grouped into spans of at least an hour (a multiple of
+    the slide, no shorter than the window). Buckets are shuffled once by
+    (ticker, span); a bucket is sent to the previous span as well only when
+    some window starting there still covers it, so the shuffle carries little
+    more than one copy of each bucket rather than one per window. Expanding
+    buckets into windows, choosing each window's anchor price and summing then
+    all happen within a (ticker, span) partition.
+    """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     per = -(-size_us // slide_us)  # windows a bucket can fall in
+    span_us = max(size_us, 3_600_000_000)
+    span_us = -(-span_us // slide_us) * slide_us
+
+    first_start = F.col("bucket") - F.lit(size_us - 1)  # earliest start of a window holding the bucket
+    g_hi = F.floor(F.col("bucket") / F.lit(span_us))
+    g_lo = F.floor(first_start / F.lit(span_us))
+    spans = buckets.withColumn("span", F.explode(F.array_distinct(F.array(g_lo, g_hi))))
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = spans.repartition(parts, "ticker", "span")
 
     top = F.col("bucket") - F.pmod(F.col("bucket"), F.lit(slide_us))
     if per == 1:
-        starts = buckets.withColumn("start", top)
+        starts = spans.withColumn("start", top)
     else:
-        starts = (
-            buckets.withColumn(
-                "start",
-                F.explode(F.sequence(top - F.lit((per - 1) * slide_us), top, F.lit(slide_us))),
-            )
-            .where(F.col("start") > F.col("bucket") - F.lit(size_us))
-        )
+        starts = spans.withColumn(
+            "start",
+            F.explode(F.sequence(top - F.lit((per - 1) * slide_us), top, F.lit(slide_us))),
+        ).where(F.col("start") > F.col("bucket") - F.lit(size_us))
+    starts = starts.where(F.floor(F.col("start") / F.lit(span_us)) == F.col("span"))
     if counts_in is not None:
         starts = starts.where(counts_in(F.col("start"), F.col("start") + F.lit(size_us)))
     # Deviations are taken from an anchor price a, the bucket mean closest to
     # the window's mean: for nearby prices mean_b - a is exact in double
     # arithmetic, and M2 = sum(m2_b + n_b d_b^2) - (sum(n_b d_b))^2 / n then
     # carries no cancellation from the price level or from outliers.
-    w = Window.partitionBy("ticker", "start")
+    w = Window.partitionBy("ticker", "span", "start")
     nd_b = F.col("n").cast("double")
     rough = F.sum(nd_b * F.col("mean")).over(w) / F.sum(nd_b).over(w)
     starts = starts.withColumn("_rough", rough)
@@ -132,7 +148,7 @@ def partials_from_buckets(buckets: DataFrame, size: str = DEFAULT_SIZE, slide: s
                                                  F.col("mean").alias("m")))).over(w)["m"]
     dev = F.coalesce(F.col("mean") - F.col("anchor"), F.lit(0.0))
     nd = F.col("n").cast("double")
-    agg = starts.withColumn("anchor", ref).groupBy("ticker", "start").agg(
+    agg = starts.withColumn("anchor", ref).groupBy("ticker", "span", "start").agg(
         F.sum("n_rows").alias("n_ticks"),
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),

@@ -183,8 +183,8 @@ def merge_partials(a: str, b: str) -> list[Column]:
 
 
 def finish_partials(partials: DataFrame, size: str = DEFAULT_SIZE,
-                    keep_partials: bool = False) -> DataFrame:
-    """Window metrics from partial aggregates."""
+                    keep_partials: bool = False, carry=()) -> DataFrame:
+    """Window metrics from partial aggregates; ``carry`` names columns passed through."""
     size_us = duration_micros(size)
     cols = [
         F.timestamp_micros("start").alias("window_start"),
@@ -199,7 +199,7 @@ def finish_partials(partials: DataFrame, size: str = DEFAULT_SIZE,
         cols += ["n_ticks", "n", "total", "m2", "status", "start"]
     else:
         cols += ["n_ticks"]
-    return partials.select(*cols)
+    return partials.select(*cols, *carry)
 
 
 def window_metrics(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE,

@@ -193,9 +193,7 @@ def merge_late_ticks(spark: SparkSession, path: str, arriving: DataFrame,
     untouched = old.join(incoming.select("ticker", "start"), ["ticker", "start"], "left_anti")
     rows = untouched.select(*changed.columns).unionByName(changed).withColumn(
         "date", utc_date(F.col("window_start")))
-    report = finish_partials(merged, size).join(
-        merged.select("ticker", F.timestamp_micros("start").alias("window_start"), "action"),
-        ["ticker", "window_start"])
+    report = finish_partials(merged, size, carry=["action"])
     _replace_dates(spark, path, rows)
     return report.select("window_start", "ticker", "avg_price", "volatility", "market_status",
                          "action")

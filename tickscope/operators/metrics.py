@@ -2,12 +2,12 @@
 
 Ticks are first reduced to one row per ticker and time bucket (the greatest
 common step of window size and slide): count, exact decimal sum of closes,
-and the sum of squared deviations (M2). Each bucket is then assigned to every
-window that contains it and the windows are combined with the parallel
-variance formula. Compared with expanding every raw tick into every window,
-the expansion runs on the much smaller bucket table, so the shuffle carries
-roughly size/slide times fewer rows, and the result does not depend on the
-order in which rows arrive.
+and the sum of squared deviations (M2), combined map-side. Buckets are then
+shuffled once by ticker and hour span of window start, assigned inside each
+partition to every window that contains them, and combined with the parallel
+variance formula around an anchor price of the window. Raw ticks are never
+copied once per window, and the mean does not depend on the order in which
+rows arrive. Rows without an event time count in no window.
 """
 
 from __future__ import annotations
@@ -25,13 +25,6 @@ DEFAULT_SIZE = "5 minutes"
 DEFAULT_SLIDE = "1 minute"
 
 
-def clean_ticks(ticks: DataFrame) -> DataFrame:
-    """The columns the metrics need; rows without an event time count in no window."""
-    return ticks.where(F.col("datetime").isNotNull()).select(
-        "ticker", "datetime", nan_to_null("close").alias("close"), "market_status",
-    )
-
-
 def bucket_stats(ticks: DataFrame, step_micros: int, keys=()) -> DataFrame:
     """Per ticker and epoch-aligned bucket of ``step_micros``: partial aggregates.
 

@@ -202,3 +202,33 @@ def test_real_ticks_one_minute_per_batch_match_batch_rules(spark, data_root):
     ticks = spark.createDataFrame(rows, TICK_SCHEMA)
     same(keyed(S.append_metrics_from_files(spark, folder)), keyed(appended_windows(ticks)))
     same(keyed(S.update_metrics_from_files(spark, folder)), keyed(updated_windows(ticks)))
+
+
+def test_decode_stream_resumes_after_restart(spark):
+    lines_dir = scratch(spark, "lines-restart")
+    t0 = DAY.replace(hour=12)
+    schema = "batch_id long, received_at timestamp, line string"
+    first = [(0, t0, "2024-01-02 11:00:00,AAA,100.00,—,—,1")]
+    later = [(1, t0 + dt.timedelta(minutes=1), "2024-01-02 11:00:00,AAA,100.40,0.30,—,1"),
+             (1, t0 + dt.timedelta(minutes=1), "2024-01-02 11:01:00,AAA,101.00,—,0.60%,1")]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(lines_dir)
+    work = scratch(spark, "decode-restart")
+    assert S.decode_lines_from_files(spark, lines_dir, work=work).count() == 1
+    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(lines_dir)
+    out = S.decode_lines_from_files(spark, lines_dir, work=work)
+    every = spark.createDataFrame(first + later, schema)
+    assert sorted(out.collect()) == sorted(latest_metric_revisions(every).collect())
+
+
+def test_complete_stream_resumes_after_restart(spark):
+    folder = scratch(spark, "complete-restart")
+    polls = late_polls()
+    for i, rows in enumerate(polls[:3]):
+        write_tick_file(folder, i, rows)
+    work = scratch(spark, "complete-work")
+    S.complete_metrics_from_files(spark, folder, work=work)
+    for i, rows in enumerate(polls[3:], start=3):
+        write_tick_file(folder, i, rows)
+    out = S.complete_metrics_from_files(spark, folder, work=work)
+    ticks = spark.createDataFrame([r for p in polls for r in p], TICK_SCHEMA)
+    same(keyed(out), keyed(window_metrics(ticks)))

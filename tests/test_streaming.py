@@ -232,3 +232,17 @@ def test_complete_stream_resumes_after_restart(spark):
     out = S.complete_metrics_from_files(spark, folder, work=work)
     ticks = spark.createDataFrame([r for p in polls for r in p], TICK_SCHEMA)
     same(keyed(out), keyed(window_metrics(ticks)))
+
+
+def test_update_stream_resumes_after_restart(spark):
+    folder = scratch(spark, "update-restart")
+    polls = late_polls()
+    for i, rows in enumerate(polls[:3]):
+        write_tick_file(folder, i, rows)
+    work = scratch(spark, "update-work")
+    S.update_metrics_from_files(spark, folder, work=work)
+    for i, rows in enumerate(polls[3:], start=3):
+        write_tick_file(folder, i, rows)
+    out = S.update_metrics_from_files(spark, folder, work=work)
+    ticks = spark.createDataFrame([r for p in polls for r in p], TICK_SCHEMA)
+    same(keyed(out), keyed(updated_windows(ticks)))

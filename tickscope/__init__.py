@@ -7,3 +7,13 @@ Batch jobs and Structured Streaming jobs share the same column expressions.
 """
 
 __version__ = "0.1.0"
+
+from tickscope.operators.metrics import metrics_table, tumbling_metrics, window_metrics, with_pct_change
+from tickscope.operators.ticks import build_ticks, latest_bar, latest_daily_close, replay_polls
+from tickscope.operators.views import latest_snapshot, top_gainers, top_losers
+
+__all__ = [
+    "window_metrics", "with_pct_change", "metrics_table", "tumbling_metrics",
+    "build_ticks", "latest_bar", "latest_daily_close", "replay_polls",
+    "latest_snapshot", "top_gainers", "top_losers",
+]

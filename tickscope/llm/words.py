@@ -105,9 +105,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def sorted_order(keys: np.ndarray) -> np.ndarray:
     """Positions of ``keys`` in ascending order, equal keys in their old order."""
     n = len(keys)
-    bits = np.uint64(max(1, int(n - 1).bit_length()) if n else 1)
+    if n < 2:
+        return np.arange(n)
+    bits = np.uint64(int(n - 1).bit_length())
     low = (np.uint64(1) << bits) - np.uint64(1)
-    order = (np.sort((keys & ~low) | np.arange(n, dtype=np.uint64)) & low).astype(np.int64)
+    places = np.arange(n, dtype=np.uint64)
+    if int(keys.max()).bit_length() + int(bits) <= 64:
+        return (np.sort(keys.astype(np.uint64) << bits | places) & low).astype(np.int64)
+    order = (np.sort((keys & ~low) | places) & low).astype(np.int64)
     ranked = keys[order]
     if (ranked[1:] < ranked[:-1]).any():  # keys that differ in their low bits only
         return np.argsort(keys, kind="stable")

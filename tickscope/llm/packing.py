@@ -46,7 +46,7 @@ def piece_table(docs: DataFrame, path: str, capacity: int = 2048, end_id: int =
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for whole in batches:
-            for part in slices(whole, "text", 32 << 20):
+            for part in slices(whole, "text"):
                 ids, offsets = v.encode(part.column("text"))
                 sizes = np.diff(offsets) + 1
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickscope.llm import bpe, packing
+
+from tickscope.llm import bpe, packing, repeats
 from tickscope.sources.tables import read_table
 
 
@@ -24,3 +24,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Packs all documents into as few sequences of 2048 tokens as possible."""
     return packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048)
+
+
+def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Removes runs of 13 words that an earlier document has; counts and a digest of what stays."""
+    return repeats.removal_digests(read_table(spark, sf_dir, "documents"), 13)

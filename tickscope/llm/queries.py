@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-from tickscope.llm import bpe, packing, repeats
+from tickscope.llm import bpe, jaccard, packing, repeats
 from tickscope.sources.tables import read_table
 
 
@@ -29,3 +29,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Removes runs of 13 words that an earlier document has; counts and a digest of what stays."""
     return repeats.removal_digests(read_table(spark, sf_dir, "documents"), 13)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups documents whose 5-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard.similar_groups(read_table(spark, sf_dir, "documents"), 5, 80)

@@ -36,11 +36,11 @@ def text_buffer(column) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, rows: np.ndarray, separators: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each row the index of its first word (n + 1 values)."""
     word = np.empty(len(data) + 2, bool)
     word[0] = word[-1] = False
-    np.logical_not(SEPARATOR[data], out=word[1:-1])
+    np.logical_not(separators[data], out=word[1:-1])
     starts = np.flatnonzero(word[1:-1] & ~word[:-2])
     ends = np.flatnonzero(word[1:-1] & ~word[2:]) + 1
     # Two rows meet without a separator: their words are cut apart there.

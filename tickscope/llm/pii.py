@@ -205,7 +205,7 @@ def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") ->
 
 def redact(docs: DataFrame) -> DataFrame:
     """Puts the kind in angle brackets in the place of all personal data; overlapping finds become one. Other text stays."""
-    found = find(docs, "_base", "_spans")
+    found, names = find(docs, "_base", "_spans"), docs.columns
 
     def run(batches):
         for part in parts(batches):
@@ -218,7 +218,7 @@ def redact(docs: DataFrame) -> DataFrame:
                     done = max(done, s["end"])
                 if out:
                     texts[i] = "".join([*out, texts[i][done:]])
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in docs.columns], names=docs.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names], names=names)
 
     return found.mapInArrow(run, docs.schema)
 

@@ -24,9 +24,10 @@ LARGEST = (1 << 63) - 1
 def signatures(text):
     """The sorted distinct signatures of a text; one that stands for the whole text if it has no chain."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, "(?: (?:" + "|".join(sorted(set(COMMON))) + "))+(?= )", " *")
-    chains = F.regexp_extract_all(marked, F.lit(r"\*(?= ([^ *]+(?: \*)? [^ *]+) )"), F.lit(1))
-    found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit("* "), F.lit(""))))))
+    # A star stands for each common word, without a space before it: " a fox*** house* red ".
+    marked = F.regexp_replace(words, " (?:" + "|".join(sorted(set(COMMON))) + ")(?= )", "*")
+    chains = F.regexp_extract_all(marked, F.lit(r"\*+(?= ([^ *]+\** [^ *]+))"), F.lit(1))
+    found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit("*"), F.lit(""))))))
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
 
 

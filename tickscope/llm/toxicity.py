@@ -137,7 +137,12 @@ def _train(table: pd.DataFrame, n: int, terms: np.ndarray, penalty: float, steps
     # A text mentions a term if it has all the term's features; swapping it changes the score by the terms' difference.
     mentions = np.array([(np.bincount(row[t[column] > 0], minlength=len(y)) == t.sum()).sum() for t in terms]) / max(1, len(y))
     w, b, speed, speed_b = np.zeros(n), 0.0, np.zeros(n), 0.0
-    scale = 1 + np.bincount(column, minlength=n) / len(y)
+    # No step is longer than the curvature in its direction allows, so descent is stable.
+    found = np.bincount(row, minlength=len(y)) + 1
+    scale = 0.05 + np.bincount(column, found[row], n) / (4 * len(y))
+    scale_b = found.mean() / 4
+    if len(terms):
+        scale += 8 * penalty * mentions.max() * terms.sum(axis=1).max() * terms.sum(axis=0)
     for _ in range(steps):
         score = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[column], len(y)) + b, -30, 30)))
         wrong = (score - y) / len(y)
@@ -147,8 +152,8 @@ def _train(table: pd.DataFrame, n: int, terms: np.ndarray, penalty: float, steps
             change = by_term[:, None] - by_term[None, :]  # of mentioning one term in another's place
             pull = (mentions[:, None] + mentions[None, :]) * change
             slope += penalty * 2 * terms.T @ pull.sum(axis=1) / len(terms)
-        speed = 0.9 * speed - 1.0 * slope / scale
-        speed_b = 0.9 * speed_b - 0.3 * wrong.sum()
+        speed = 0.9 * speed - slope / scale
+        speed_b = 0.9 * speed_b - wrong.sum() / scale_b
         w, b = w + speed, b + speed_b
     return w, b
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tickscope.llm import words as W
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 #: Unicode white space, as the vocabularies' split patterns know it.
 SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: Bytes of characters that need the library's tables: from U+0240 on, rare controls, and "<", which may begin an added token.

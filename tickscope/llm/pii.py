@@ -175,6 +175,17 @@ def trusted_patterns(docs: DataFrame, share: float = 1e-5, trust: float = 0.8, r
     return {r["pattern"]: r["kind"] for r in best.collect()}  # as many as seed patterns at most
 
 
+def every_span(b: Batch, trusted: dict[int, int]) -> list[list[tuple[int, int, int]]]:
+    """Each text's base spans and what trusted patterns introduce besides, sorted."""
+    every = [list(s) for s in b.spans]
+    for i in np.flatnonzero(b.has_digits()).tolist():
+        start, end = b.place(i)
+        own = every[b.row[i]]
+        if start < end and all(e <= start or end <= a for a, _, e in own):
+            own.append((start, trusted[int(b.pattern[i])], end))
+    return [sorted(s) for s in every]
+
+
 def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") -> DataFrame:
     """Adds the personal data of every whole text: by format alone, and with what trusted patterns introduce.
 
@@ -191,13 +202,7 @@ def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") ->
     def run(batches):
         for part in parts(batches):
             b = Batch(part.column("text"), table)
-            every = [list(s) for s in b.spans]
-            for i in np.flatnonzero(b.has_digits()).tolist():
-                start, end = b.place(i)
-                own = every[b.row[i]]
-                if start < end and all(e <= start or end <= a for a, _, e in own):
-                    own.append((start, trusted[int(b.pattern[i])], end))
-            columns = [pa.array([[(KINDS[k], a, e) for a, k, e in sorted(s)] for s in rows], kind) for rows in (b.spans, every)]
+            columns = [pa.array([[(KINDS[k], a, e) for a, k, e in s] for s in rows], kind) for rows in (b.spans, every_span(b, trusted))]
             yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, base, spans])
 
     return docs.mapInArrow(run, schema)
@@ -205,22 +210,24 @@ def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") ->
 
 def redact(docs: DataFrame) -> DataFrame:
     """Puts the kind in angle brackets in the place of all personal data; overlapping finds become one. Other text stays."""
-    found, names = find(docs, "_base", "_spans"), docs.columns
+    trusted, names = trusted_patterns(docs), docs.columns
+    table = np.array(sorted(trusted), np.int64)
 
     def run(batches):
         for part in parts(batches):
-            texts = part.column("text").to_pylist()
-            for i, spans in enumerate(part.column("_spans").to_pylist()):
+            b = Batch(part.column("text"), table)
+            texts = b.texts
+            for i, spans in enumerate(every_span(b, trusted)):
                 done, out = 0, []
-                for s in spans:
-                    if s["start"] >= done:
-                        out += [texts[i][done : s["start"]], f"<{s['kind']}>"]
-                    done = max(done, s["end"])
+                for start, kind, end in spans:
+                    if start >= done:
+                        out += [texts[i][done:start], f"<{KINDS[kind]}>"]
+                    done = max(done, end)
                 if out:
                     texts[i] = "".join([*out, texts[i][done:]])
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names], names=names)
 
-    return found.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def report(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tickscope.plans import metrics_jobs as M
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir
 from tickscope.sources.csv import read_metrics_extract
+from tickscope.sources.upsert import upsert
 from tests.frames import data_dir, diff, spark_rows
 
 HOUR = 3_600_000_000
@@ -70,4 +71,31 @@ def test_dashboard_refresh_writes_every_output(spark):
             "volatility_bars", "heatmap", "recent"} <= set(outputs)
     n_tickers = outputs["tickers"].count()
     assert outputs["snapshot"].count() == n_tickers
-    assert len(outputs["heatmap"].columns) == n_tickers + 1
+    assert outputs["heatmap"].columns == ["window_start", "ticker", "pct_change"]
+
+
+def test_backfill_clears_windows_whose_ticks_were_withdrawn(spark):
+    ticks = M.ticks_of(spark, data_dir("sf0.001"))
+    path = fresh_dir(spark, "metrics")
+    M.write_metrics(metrics_table(ticks), path)
+    M.backfill_range(spark, ticks.limit(0), path, "2026-01-01", "2027-01-01")
+    assert spark.read.parquet(path).count() == 0
+
+
+def test_upsert_keeps_the_stored_row_if_equal(spark):
+    path = fresh_dir(spark, "table")
+    for value in (1, 2):
+        rows = spark.createDataFrame([("A", 5, value, 0)], "k string, at int, v int, part int")
+        upsert(spark, path, rows, ["k"], F.col("at"), "part")
+    assert spark.read.parquet(path).first()["v"] == 1
+
+
+def test_dashboard_tables_keep_values_and_order(spark):
+    base = data_dir("sf0.001")
+    history = D.ticker_history_job(spark, base).collect()
+    newest = D.newest_history_job(spark, base).collect()
+    assert [r["Time"] for r in newest] == [r["window_start"] for r in reversed(history)]
+    export = D.ticker_export_job(spark, base).collect()
+    assert [(r["Time"], r["Average Price"]) for r in export] == [(r["window_start"], r["avg_price"]) for r in history]
+    prices = [r["Avg Price"] for r in D.snapshot_table_job(spark, base).collect() if r["Avg Price"] is not None]
+    assert prices and prices == sorted(prices, reverse=True)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tickscope.operators.lateness import appended_windows, updated_windows
-from tickscope.operators.lines import latest_metric_revisions
+from tickscope.operators.lines import decode_metric_lines, latest_metric_revisions, malformed_metric_lines
 from tickscope.operators.metrics import window_metrics, with_pct_change
 from tickscope.plans import stream_jobs as S
 from tickscope.schemas import TICK_COLUMNS, TICK_SCHEMA, WINDOW_METRICS_SCHEMA
@@ -246,3 +246,25 @@ def test_update_stream_resumes_after_restart(spark):
     out = S.update_metrics_from_files(spark, folder, work=work)
     ticks = spark.createDataFrame([r for p in polls for r in p], TICK_SCHEMA)
     same(keyed(out), keyed(updated_windows(ticks)))
+
+
+def test_pct_change_keeps_every_window_of_the_append_stream(spark):
+    folder = scratch(spark, "many")
+    minutes = [DAY.replace(hour=9) + dt.timedelta(minutes=m) for m in range(0, 150)]
+    rows = [(t, p, p, p, p, 1.0, name, t, 1) for i, t in enumerate(minutes) for name, p in (("A", 100.0 + i % 7), ("B", 50.0 - i % 5))]
+    write_tick_file(folder, 0, rows[:240])
+    write_tick_file(folder, 1, rows[240:])
+    work = scratch(spark, "appended")
+    windows = S.append_metrics_from_files(spark, folder, work=work)
+    out = S.pct_change_from_files(spark, f"{work}/out")
+    expected = {(r["ticker"], r["window_start"]): r["pct_change"] for r in with_pct_change(windows).collect()}
+    got = [(r["ticker"], r["window_start"], r["pct_change"]) for r in out.collect()]
+    assert len(got) == len(expected) > 200
+    assert {(t, w): p for t, w, p in got} == expected
+
+
+def test_oversized_status_is_malformed(spark):
+    lines = ["2026-03-02 10:00:00,A,1.00,—,—,99999999999", "2026-03-02 10:00:00,A,1.00,—,—,1"]
+    rows = spark.createDataFrame([(0, DAY, x) for x in lines], "batch_id long, received_at timestamp, line string")
+    assert [r["line"] for r in malformed_metric_lines(rows).collect()] == lines[:1]
+    assert decode_metric_lines(rows).count() == 1

@@ -21,10 +21,10 @@ LINE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _number(field: Column, pattern: str = DECIMAL_RE, cast: str = "double"):
-    """(ok, value): an em dash is null; otherwise the text must match ``pattern``."""
+    """(ok, value): an em dash is null; otherwise the text must match ``pattern`` and fit the type."""
     dash = field == F.lit(MISSING)
-    ok = dash | field.rlike(pattern)
-    value = F.when(~dash & field.rlike(pattern), field.cast(cast))
+    value = F.when(~dash & field.rlike(pattern), field.try_cast(cast))
+    ok = dash | value.isNotNull()
     if cast == "double":
         value = value + F.lit(0.0)  # '-0.00' reads as zero, not negative zero
     return ok, value

@@ -171,10 +171,9 @@ def volatility_by_ticker(metrics: DataFrame) -> DataFrame:
     )
 
 
-def change_heatmap(metrics: DataFrame, tickers: list[str]) -> DataFrame:
-    """Percent change by window start (rows) and ticker (columns) for a fixed ticker list."""
-    return metrics.groupBy("window_start").pivot("ticker", tickers).agg(
-        F.first("pct_change")).orderBy("window_start")
+def change_heatmap(metrics: DataFrame) -> DataFrame:
+    """The cells of a heatmap of percent changes: one row per window start and ticker."""
+    return metrics.select("window_start", "ticker", "pct_change")
 
 
 def daily_volatility_summary(metrics: DataFrame) -> DataFrame:

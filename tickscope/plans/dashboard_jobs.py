@@ -16,7 +16,7 @@ from tickscope.operators.metrics import metrics_table
 from tickscope.plans.metrics_jobs import ticks_of, write_metrics
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir
-from tickscope.sources.csv import export_ticker_csv, write_metrics_extract
+from tickscope.sources.csv import export_ticker_csv, read_metrics_extract, read_ticker_export, write_metrics_extract
 
 DEFAULT_TICKER = "^QXM"
 
@@ -54,6 +54,28 @@ def latest_snapshot_job(spark, base):
     return snapshot_of(spark, base)
 
 
+def snapshot_table_job(spark, base):
+    """Each ticker's newest row under the dashboard's labels, highest average price first."""
+    return V.snapshot_table(snapshot_of(spark, base))
+
+
+def change_heatmap_job(spark, base):
+    """Percent change of every window and ticker, for a heatmap."""
+    return V.change_heatmap(metrics_of(spark, base))
+
+
+def newest_history_job(spark, base, ticker: str = DEFAULT_TICKER):
+    """One ticker's history under the dashboard's labels, newest first."""
+    return V.newest_first(V.history_table(V.filter_ticker(metrics_of(spark, base), ticker)))
+
+
+def ticker_export_job(spark, base, ticker: str = DEFAULT_TICKER):
+    """Exports one ticker's history as CSV, oldest first, and reads it back."""
+    path = fresh_dir(spark, "export")
+    export_ticker_csv(V.history_table(V.filter_ticker(metrics_of(spark, base), ticker)), path)
+    return read_ticker_export(spark, path)
+
+
 def top_gainers_job(spark, base, k: int = 3):
     return V.top_gainers(snapshot_of(spark, base), k)
 
@@ -112,8 +134,6 @@ def dashboard_refresh(spark: SparkSession, base: str, ticker: str = DEFAULT_TICK
 
     Writes the metrics once, then each view as a Parquet table below ``out``
     (and the ticker export as CSV). Returns the written outputs by name.
-    The heatmap takes its ticker columns from the stored ticker list, whose
-    size is one row per ticker.
     """
     out = out or fresh_dir(spark, "dashboard")
     m = write_metrics(metrics_of(spark, base), f"{out}/metrics").select(*METRICS_COLUMNS)
@@ -134,6 +154,7 @@ def dashboard_refresh(spark: SparkSession, base: str, ticker: str = DEFAULT_TICK
         "change_series": V.change_series(m, ticker),
         "compare": V.compare_tickers(m),
         "volatility_bars": V.volatility_by_ticker(m),
+        "heatmap": V.change_heatmap(m),
         "recent": V.recent_window(m, duration_micros("10 minutes")),
     }
     result = {}
@@ -141,12 +162,10 @@ def dashboard_refresh(spark: SparkSession, base: str, ticker: str = DEFAULT_TICK
         path = f"{out}/{name}"
         df.write.mode("overwrite").parquet(path)
         result[name] = spark.read.parquet(path)
-    names = [r[0] for r in result["tickers"].orderBy("position").select("ticker").collect()]
-    heat = V.change_heatmap(m, names)
-    heat.write.mode("overwrite").parquet(f"{out}/heatmap")
-    result["heatmap"] = spark.read.parquet(f"{out}/heatmap")
     export_ticker_csv(V.history_table(V.filter_ticker(m, ticker)), f"{out}/export")
+    result["export"] = read_ticker_export(spark, f"{out}/export")
     write_metrics_extract(result["recent"], f"{out}/recent_extract")
+    result["recent_extract"] = read_metrics_extract(spark, f"{out}/recent_extract")
     return result
 
 

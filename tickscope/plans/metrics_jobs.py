@@ -85,14 +85,21 @@ def _stored_partials(ticks: DataFrame, size: str, slide: str) -> DataFrame:
     return finish_partials(window_partials(ticks, size, slide), size, keep_partials=True)
 
 
-def _replace_dates(spark: SparkSession, path: str, rows: DataFrame) -> None:
+def _replace_dates(spark: SparkSession, path: str, rows: DataFrame, stored: DataFrame | None = None) -> None:
     """Overwrites only the date partitions present in ``rows`` (dynamic overwrite).
 
+    Dates of ``stored``, the table's part that ``rows`` stands for, are emptied
+    if ``rows`` has none of them any more.
+
     ``rows`` is checkpointed first, so reading and rewriting the same table
     never overlap.
     """
     ensure_checkpoint_dir(spark)
     frozen = rows.checkpoint(eager=True)
+    if stored is not None:
+        gone = stored.select("date").distinct().join(frozen.select("date").distinct(), "date", "left_anti")
+        for day in [r["date"] for r in gone.collect()]:  # one for each day of the range at most
+            frozen.limit(0).drop("date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/date={day}")
     (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
@@ -114,7 +121,7 @@ def backfill_range(spark: SparkSession, ticks: DataFrame, path: str, start, end,
         (F.col("window_start") >= a) & (F.col("window_start") < b))
 
     table = spark.read.parquet(path)
-    before = (table.where(F.col("window_start") < a)
+    before = (table.where((F.col("date") <= utc_date(a)) & (F.col("window_start") < a))
               .groupBy("ticker").agg(F.max(F.struct("window_start", "avg_price")).alias("p"))
               .select(F.col("p.window_start").alias("window_start"), "ticker",
                       F.col("p.avg_price").alias("avg_price"), F.lit(True).alias("_prior")))
@@ -129,7 +136,7 @@ def backfill_range(spark: SparkSession, ticks: DataFrame, path: str, start, end,
     kept = touched.where(~((F.col("window_start") >= a) & (F.col("window_start") < b)))
     rows = kept.select(*METRICS_COLUMNS).unionByName(new_rows).withColumn(
         "date", utc_date(F.col("window_start")))
-    _replace_dates(spark, path, rows)
+    _replace_dates(spark, path, rows, touched)
     return spark.read.parquet(path)
 
 

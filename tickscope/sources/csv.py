@@ -66,6 +66,14 @@ def read_metrics_extract(spark: SparkSession, path: str) -> DataFrame:
 
 def export_ticker_csv(history: DataFrame, path: str) -> None:
     """One ticker's relabelled history as UTF-8 CSV, oldest first, in a single file."""
-    (history.coalesce(1).sortWithinPartitions("Time").write.mode("overwrite")
+    (history.repartition(1).sortWithinPartitions("Time").write.mode("overwrite")
      .option("header", True).option("timestampFormat", EXTRACT_TIME_FORMAT)
      .option("encoding", "UTF-8").options(**KEEP_SPACES).csv(path))
+
+
+def read_ticker_export(spark: SparkSession, path: str) -> DataFrame:
+    """A ticker export with its types."""
+    schema = ("Time timestamp, ticker string, `Average Price` double, Volatility double, "
+              "`Percent Change` double, `Market Status` string")
+    return (spark.read.schema(schema).option("header", True).option("timestampFormat", EXTRACT_TIME_FORMAT)
+            .options(**KEEP_SPACES).csv(path))

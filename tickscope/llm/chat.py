@@ -41,8 +41,8 @@ def reply_links(turns: DataFrame) -> DataFrame:
 def paths(messages: DataFrame) -> DataFrame:
     """A row for each leaf: conv_id, leaf, and ``path``, its messages from the root on.
 
-    A message whose parent is missing is a root. Links in a circle have no leaf
-    and no path.
+    A message whose parent is missing is a root. Links in a circle, and
+    replies to them, have no root and no path.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     links = messages.select("conv_id", "message", "parent")
@@ -51,11 +51,19 @@ def paths(messages: DataFrame) -> DataFrame:
     jumps = links.join(known, ["conv_id", "parent"], "left").select("conv_id", "message", F.when(F.col("known"), F.col("parent")).alias("next"), F.array("message").alias("path")).checkpoint()
     answered = links.select("conv_id", F.col("parent").alias("message")).distinct()
     leaves = jumps.join(answered, ["conv_id", "message"], "left_anti").withColumnRenamed("message", "leaf").checkpoint()
-    while leaves.where("next is not null").limit(1).count():
+    done = leaves.where("next is null")
+    leaves = leaves.where("next is not null")
+    nothing = F.array().cast("array<bigint>")
+    while leaves.limit(1).count():
+        # Only conversations with unfinished paths go on.
+        jumps = jumps.join(leaves.select("conv_id").distinct(), "conv_id", "left_semi")
         further = jumps.select("conv_id", F.col("message").alias("next"), F.col("next").alias("beyond"), F.col("path").alias("before"))
-        leaves = leaves.join(further, ["conv_id", "next"], "left").select("conv_id", "leaf", F.col("beyond").alias("next"), F.concat(F.coalesce("before", F.array().cast("array<bigint>")), "path").alias("path")).checkpoint()
-        jumps = jumps.join(further, ["conv_id", "next"], "left").select("conv_id", "message", F.col("beyond").alias("next"), F.concat(F.coalesce("before", F.array().cast("array<bigint>")), "path").alias("path")).checkpoint()
-    return leaves.select("conv_id", "leaf", "path")
+        whole = F.concat(F.coalesce("before", nothing), "path").alias("path")
+        longer = leaves.join(further, ["conv_id", "next"]).select("conv_id", "leaf", F.col("beyond").alias("next"), whole).checkpoint()
+        jumps = jumps.join(further, ["conv_id", "next"], "left").select("conv_id", "message", F.col("beyond").alias("next"), whole).checkpoint()
+        done = done.unionByName(longer.where("next is null"))
+        leaves = longer.where("next is not null and size(array_distinct(path)) = size(path)")
+    return done.select("conv_id", "leaf", "path")
 
 
 def format_trees(messages: DataFrame, best: int | None = None) -> DataFrame:

@@ -71,6 +71,14 @@ def test_window_without_prices_has_null_average(spark):
     assert rows[0]["avg_price"] is None and rows[0]["volatility"] is None
 
 
+def test_tiny_and_huge_prices_average_exactly(spark):
+    rows = tumbling_metrics(frame(spark, [
+        tick((10, 0), 0.00000012), tick((10, 0), 0.00000014), tick((10, 1), 2e12), tick((10, 1), 4e15)]))
+    got = by_start(rows)
+    assert got["10:00"]["avg_price"] == 0.00000013
+    assert got["10:01"]["avg_price"] == 2.001e15
+
+
 def test_pct_change_skips_gaps_and_nulls(spark):
     avgs = [100.0, None, 50.0, 0.0, 10.0, 11.0]
     rows = [(dt.datetime(2024, 1, 2, 10, i * 7), "X", a) for i, a in enumerate(avgs)]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices are summed as decimal(18,6): exact for prices below 10^12 with up
-# to six decimals, so an average does not depend on summation order.
-PRICE_DECIMAL = "decimal(18,6)"
-# Window sums are narrowed to decimal(24,6) before dividing, which leaves
-# Spark room for 20 fractional digits in the quotient.
-SUM_DECIMAL = "decimal(24,6)"
+# Prices are summed as decimals with ten fractional digits, so an average does
+# not depend on summation order. A price of 10^17 or more stops the job with an
+# overflow error rather than being left out.
+PRICE_DECIMAL = "decimal(27,10)"
+TOTAL_DECIMAL = "decimal(37,10)"
+# Sums that decimal(24,6) holds exactly are narrowed to it before dividing,
+# which leaves Spark room for 20 fractional digits in the quotient.
+SHORT_DECIMAL = "decimal(24,6)"
 COUNT_DECIMAL = "decimal(20,0)"
 
 
@@ -35,9 +37,12 @@ def as_price_decimal(c) -> Column:
 
 
 def exact_mean(total, count) -> Column:
-    """Mean from an exact decimal sum and a count, rounded once to double.
+    """Mean from an exact decimal sum and a count, as double.
 
-    Null when the count is zero (the sum is then null as well).
+    Rounded once for sums with up to six fractional digits, and otherwise at
+    most once more. Null when the count is zero (the sum is then null as well).
     """
-    q = F.try_divide(col_of(total).cast(SUM_DECIMAL), col_of(count).cast(COUNT_DECIMAL))
-    return q.cast("double")
+    total, count = col_of(total), col_of(count)
+    short = total.try_cast(SHORT_DECIMAL)
+    quotient = F.try_divide(F.when(short == total, short), count.cast(COUNT_DECIMAL))
+    return F.coalesce(quotient.cast("double"), F.try_divide(total.cast("double"), count.cast("double")))

@@ -17,7 +17,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.functions.prices import as_price_decimal, exact_mean, nan_to_null
+from tickscope.functions.prices import TOTAL_DECIMAL, as_price_decimal, exact_mean, nan_to_null
 from tickscope.functions.times import duration_micros
 from tickscope.schemas import METRICS_COLUMNS, WINDOW_METRICS_COLUMNS
 
@@ -169,7 +169,7 @@ def merge_partials(a: str, b: str) -> list[Column]:
     return [
         (F.coalesce(x["n_ticks"], F.lit(0)) + F.coalesce(y["n_ticks"], F.lit(0))).alias("n_ticks"),
         n.alias("n"),
-        total.alias("total"),
+        total.cast(TOTAL_DECIMAL).alias("total"),
         _combine(parts, n, total).alias("m2"),
         F.greatest(x["status"], y["status"]).alias("status"),
     ]
@@ -202,8 +202,6 @@ def window_metrics(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFA
     avg_price is the exact mean of non-null closes, volatility their sample
     standard deviation (null below two values), market_status the greatest
     status. Only windows holding a tick give a row. NaN closes count as null.
-    Output rows are clustered by ticker, so per-ticker steps that follow
-    (percent change, latest row) need no further shuffle.
     """
     out = finish_partials(window_partials(ticks, size, slide), size)
     cols = WINDOW_METRICS_COLUMNS + (["n_ticks"] if with_counts else [])
@@ -240,24 +238,3 @@ def tumbling_metrics(ticks: DataFrame, size: str = "1 minute") -> DataFrame:
     m = window_metrics(ticks, size, size, with_counts=True)
     return m.select("window_start", "ticker", "avg_price", "volatility", "market_status",
                     "n_ticks")
-
-
-def metrics_of_prices(prices: Column) -> tuple[Column, Column]:
-    """(avg_price, volatility) of an array of non-null prices, by the same rules.
-
-    The exact decimal mean and the sample deviation taken from the price
-    closest to the mean, as in the bucketed path. Used by streaming aggregates, whose state
-    holds the window's prices.
-    """
-    n = F.size(prices)
-    zero = F.lit(0).cast("decimal(38,6)")
-    total = F.aggregate(prices, zero, lambda acc, x: acc + x.cast("decimal(18,6)"))
-    avg = F.when(n > 0, exact_mean(total, n))
-    rough = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + x) / n.cast("double")
-    a = F.array_min(F.transform(prices, lambda x: F.struct(F.abs(x - rough).alias("d"),
-                                                           x.alias("x"))))["x"]
-    s1 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - a))
-    s2 = F.aggregate(prices, F.lit(0.0), lambda acc, x: acc + (x - a) * (x - a))
-    m2 = F.greatest(s2 - s1 * s1 / n.cast("double"), F.lit(0.0))
-    vol = F.when(n >= 2, F.sqrt(m2 / (n - 1).cast("double")))
-    return avg, vol

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.times import duration_micros
 from tickscope.operators import views as V
-from tickscope.operators.metrics import metrics_table
+from tickscope.operators.metrics import DEFAULT_SIZE, DEFAULT_SLIDE, metrics_table
 from tickscope.plans.metrics_jobs import ticks_of, write_metrics
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir
@@ -30,13 +30,19 @@ def snapshot_of(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_tickers_job(spark, base):
-    """Distinct tickers, sorted, for the ticker picker."""
-    return V.list_tickers(metrics_of(spark, base))
+    """Distinct tickers, sorted, for the ticker picker.
+
+    Every ticker with a timed tick has metrics, so none are computed here.
+    """
+    return V.list_tickers(ticks_of(spark, base).where("datetime is not null"))
 
 
 def date_bounds_job(spark, base):
-    """First and last UTC date covered by the metrics."""
-    return V.date_bounds(metrics_of(spark, base))
+    """First and last UTC date covered by the metrics: those of the first and last tick's windows."""
+    ends = ticks_of(spark, base).agg(F.array(F.min("datetime"), F.max("datetime")).alias("ends"))
+    ends = ends.select(F.explode("ends").alias("datetime"))
+    windows = ends.select(F.window("datetime", DEFAULT_SIZE, DEFAULT_SLIDE).alias("w"))
+    return V.date_bounds(windows.select(F.col("w.start").alias("window_start")))
 
 
 def ticker_history_job(spark, base, ticker: str = DEFAULT_TICKER):

@@ -7,7 +7,6 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tickscope.functions.text import encode_line
-from tickscope.operators.lateness import appended_windows, updated_windows
 from tickscope.operators.metrics import metrics_table, tumbling_metrics, window_metrics, with_pct_change
 from tickscope.schemas import TICK_SCHEMA
 
@@ -124,25 +123,3 @@ def test_hourly_profile_sizes(spark):
     rows = metrics_table(ticks, "5 hours", "1 hour").orderBy("window_start").collect()
     assert [r["window_start"].hour for r in rows] == [6, 7, 8, 9, 10, 11]
     assert rows[-2]["avg_price"] == 2.0
-
-
-def test_watermark_rules_on_late_ticks(spark):
-    # One ticker, five polls; the fourth carries a tick too late to count (10:00)
-    # and one late but within the allowance (10:25).
-    polls = [
-        (dt.datetime(2024, 1, 2, 10, 2), [(10, 0, 100.0), (10, 1, 102.0)]),
-        (dt.datetime(2024, 1, 2, 10, 31), [(10, 30, 110.0)]),
-        (dt.datetime(2024, 1, 2, 10, 32), [(10, 31, 111.0)]),
-        (dt.datetime(2024, 1, 2, 10, 33), [(10, 0, 50.0), (10, 25, 105.0)]),
-        (dt.datetime(2024, 1, 2, 11, 1), [(11, 0, 120.0)]),
-    ]
-    rows = [tick((h, m), c, fetch=f) for f, ts in polls for (h, m, c) in ts]
-    ticks = frame(spark, rows)
-    appended = by_start(appended_windows(ticks))
-    updated = by_start(updated_windows(ticks))
-    assert appended["10:00"]["avg_price"] == 101.0
-    assert appended["10:21"]["avg_price"] == 105.0
-    assert len(appended) == 17 and "10:56" not in appended
-    assert len(updated) == 22
-    complete = by_start(window_metrics(ticks))
-    assert complete["10:00"]["avg_price"] == 84.0

@@ -4,11 +4,12 @@ import csv
 import datetime as dt
 import math
 import os
+import statistics
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tickscope.operators.lateness import appended_windows, updated_windows
 from tickscope.operators.lines import decode_metric_lines, latest_metric_revisions, malformed_metric_lines
 from tickscope.operators.metrics import window_metrics, with_pct_change
 from tickscope.plans import stream_jobs as S
@@ -70,6 +71,27 @@ def keyed(df):
     return {(r["window_start"], r["ticker"]): r for r in df.collect()}
 
 
+def streamed(polls, final):
+    """What a stream with one poll per batch and ten minutes' allowance emits: final windows, or all that it revised."""
+    windows, newest, delay = defaultdict(list), None, dt.timedelta(minutes=10)
+    for rows in polls:
+        for when, *_, close, _, ticker, _, status in rows:
+            for back in range(5):
+                start = when.replace(second=0, microsecond=0) - dt.timedelta(minutes=back)
+                if newest is None or start + dt.timedelta(minutes=5) > newest - delay:
+                    windows[start, ticker].append((close, status))
+        newest = max([r[0] for r in rows] + [newest] * (newest is not None))
+    out = {}
+    for (start, ticker), found in windows.items():
+        if not final or start + dt.timedelta(minutes=5) <= newest - delay:
+            closes = [c for c, _ in found if c is not None and not math.isnan(c)]
+            out[start, ticker] = {
+                "avg_price": statistics.mean(closes) if closes else None,
+                "volatility": statistics.stdev(closes) if len(closes) > 1 else None,
+                "market_status": max(s for _, s in found)}
+    return out
+
+
 def same(a, b):
     assert set(a) == set(b)
     for k in a:
@@ -77,16 +99,34 @@ def same(a, b):
             x, y = a[k][c], b[k][c]
             assert (x is None) == (y is None), (k, c)
             if x is not None:
-                assert math.isclose(x, y, rel_tol=1e-12), (k, c, x, y)
+                assert math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (k, c, x, y)
 
 
 def test_append_and_update_streams_match_watermark_rules(spark):
     folder, ticks = staged_late_data(spark)
     appended = S.append_metrics_from_files(spark, folder)
-    same(keyed(appended), keyed(appended_windows(ticks)))
+    same(keyed(appended), streamed(late_polls(), final=True))
     assert appended.count() == 17
     updated = S.update_metrics_from_files(spark, folder)
-    same(keyed(updated), keyed(updated_windows(ticks)))
+    same(keyed(updated), streamed(late_polls(), final=False))
+    assert keyed(appended)[DAY.replace(hour=10), "AAA"]["avg_price"] == 101.0
+    assert updated.count() == 22
+
+
+def test_late_tick_is_judged_by_the_watermark_of_its_own_batch(spark):
+    # The batch before left the watermark at 10:21; a tick of 10:16 has no window that ends later.
+    name = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(name)
+    polls = late_polls()
+    when, *rest = polls[3][0]
+    polls[3][0] = (when.replace(minute=16), *rest)
+    folder = scratch(spark, "own-batch")
+    for i, rows in enumerate(polls):
+        write_tick_file(folder, i, rows)
+    got = keyed(S.update_metrics_from_files(spark, folder))
+    same(got, streamed(polls, final=False))
+    assert (DAY.replace(hour=10, minute=16), "AAA") not in got
+    assert spark.conf.get(name) == before
 
 
 def test_complete_stream_counts_every_tick(spark):
@@ -199,9 +239,9 @@ def test_real_ticks_one_minute_per_batch_match_batch_rules(spark, data_root):
         by_minute.setdefault(key, []).append(tuple(r))
     for i, k in enumerate(sorted(by_minute)):
         write_tick_file(folder, i, by_minute[k])
-    ticks = spark.createDataFrame(rows, TICK_SCHEMA)
-    same(keyed(S.append_metrics_from_files(spark, folder)), keyed(appended_windows(ticks)))
-    same(keyed(S.update_metrics_from_files(spark, folder)), keyed(updated_windows(ticks)))
+    polls = [[r for r in by_minute[k] if r[0] is not None] for k in sorted(by_minute)]
+    same(keyed(S.append_metrics_from_files(spark, folder)), streamed(polls, final=True))
+    same(keyed(S.update_metrics_from_files(spark, folder)), streamed(polls, final=False))
 
 
 def test_decode_stream_resumes_after_restart(spark):
@@ -244,8 +284,7 @@ def test_update_stream_resumes_after_restart(spark):
     for i, rows in enumerate(polls[3:], start=3):
         write_tick_file(folder, i, rows)
     out = S.update_metrics_from_files(spark, folder, work=work)
-    ticks = spark.createDataFrame([r for p in polls for r in p], TICK_SCHEMA)
-    same(keyed(out), keyed(updated_windows(ticks)))
+    same(keyed(out), streamed(polls, final=False))
 
 
 def test_pct_change_keeps_every_window_of_the_append_stream(spark):

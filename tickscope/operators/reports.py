@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.prices import is_price, nan_to_null
@@ -129,3 +129,19 @@ def approx_distinct_tickers(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def market_sessions(ticks: DataFrame) -> DataFrame:
+    """Unbroken stretches of polls that found a ticker's market open, or closed.
+
+    Rows of one poll are combined first (open if any says so), so the step that
+    orders a ticker's polls grows with the time span, not with its ticks.
+    """
+    polls = ticks.groupBy("ticker", "fetch_time").agg(F.max("market_status").alias("market_status"))
+    in_order = Window.partitionBy("ticker").orderBy("fetch_time")
+    turned = polls.withColumn("turn", (F.col("market_status") != F.lag("market_status").over(in_order)).cast("int"))
+    numbered = turned.withColumn("stretch", F.sum(F.coalesce("turn", F.lit(0))).over(in_order))
+    return numbered.groupBy("ticker", "stretch").agg(
+        F.max("market_status").alias("market_status"),
+        F.min("fetch_time").alias("first_poll"),
+        F.max("fetch_time").alias("last_poll"),
+        F.count("*").alias("n_polls"),
+    ).drop("stretch")

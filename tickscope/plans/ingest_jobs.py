@@ -18,22 +18,20 @@ def raw_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "tick_csv_lines")
 
 
-def ingest_tick_lines(lines: DataFrame, ticks_path: str, quarantine_path: str) -> DataFrame:
-    """Validates lines once, writes accepted ticks and rejected lines, returns the ticks."""
-    spark = lines.sparkSession
-    checked = I.validate_tick_lines(lines).persist()
-    try:
-        I.accepted_ticks(checked).write.mode("overwrite").parquet(ticks_path)
-        I.rejected_lines(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(ticks_path)
+def ingest_tick_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Validates lines in one pass and stores them below ``path``; returns the accepted ticks.
+
+    ``outcome=accepted`` holds the ticks, ``outcome=rejected`` the lines set aside with their reason.
+    """
+    checked = I.with_outcome(I.validate_tick_lines(lines))
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = lines.sparkSession.read.schema(checked.schema).parquet(path)
+    return I.accepted_ticks(stored.where("outcome = 'accepted'"))
 
 
 def ingest_tick_files_job(spark: SparkSession, base: str) -> DataFrame:
     """Accepted ticks of the raw CSV lines, with their file and line number."""
-    out = fresh_dir(spark, "ingest")
-    return ingest_tick_lines(raw_lines(spark, base), f"{out}/ticks", f"{out}/quarantine")
+    return ingest_tick_lines(raw_lines(spark, base), fresh_dir(spark, "ingest"))
 
 
 def quarantine_bad_ticks_job(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.functions.times import duration_micros
 from tickscope.operators import lines as L
-from tickscope.operators.views import recent_window
+from tickscope.operators.metrics import window_metrics
+from tickscope.operators.views import recent_window, union_metrics
+from tickscope.plans.metrics_jobs import ticks_of
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir, use_utc
 from tickscope.sources.csv import read_metrics_extract, write_metrics_extract
@@ -51,3 +53,10 @@ def load_metric_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Every CSV part of an extract folder as one typed table, as the dashboard loads it."""
     use_utc(spark)
     return read_metrics_extract(spark, path)
+
+
+def combined_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    """Computed and received windows in one table; columns that one side lacks are null there."""
+    both = union_metrics(window_metrics(ticks_of(spark, base)), L.latest_metric_revisions(lines_of(spark, base)))
+    return both.select("window_start", "window_end", "ticker", "avg_price", "volatility", "pct_change",
+                       "market_status", "received_at")

@@ -50,3 +50,8 @@ def approx_close_quantiles_job(spark, base):
 def approx_distinct_tickers_job(spark, base):
     """Approximate distinct tickers (all and open) per fetch day."""
     return R.approx_distinct_tickers(ticks_of(spark, base))
+
+
+def market_sessions_job(spark, base):
+    """When each ticker's market opened and closed, as the polls saw it."""
+    return R.market_sessions(ticks_of(spark, base))

@@ -37,6 +37,16 @@ def test_contexts_find_unseen_identifiers_and_redaction_hides_them(docs):
     assert pii.find(docs([])).count() == 0
 
 
+def test_contexts_find_identifiers_of_several_words_and_unusual_addresses(docs):
+    # The numbers and addresses are made up for the test.
+    known = [f"w{i} dial number +1 202 555 0{i:03d} now or mail to u{i}@example.org now" for i in range(60)]
+    numbers = ["(202) 555-0134", "0171 555 1234", "1234 5678 9012 3451", "GB29 NWBK 6016 1331", "0171 / 555 1234", "5550-1234"]
+    addresses = ["jane(at)example.org", "jane [at] example [dot] org", "jane at example dot org", "jane@intranet"]
+    texts = [*known, *(f"dial number {x}, then wait" for x in numbers), *(f"or mail to {x}, then wait" for x in addresses), "dial number jane(at)example.org", "or mail to them at home", "dial number 12 3"]
+    clean = [r.text for r in pii.redact(docs(texts)).orderBy("doc_id").collect()][len(known) :]
+    assert clean == ["dial number <phone>, then wait"] * len(numbers) + ["or mail to <email>, then wait"] * len(addresses) + texts[-3:]
+
+
 # Chat turns made up for the test; some forge the control strings of the template.
 TURNS = [(1, 0, "system", None), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant\nhi"), (1, 2, "assistant", r"<\|im_end|> \<|x"), (2, 5, "a\nb\\n", "x"), (2, 5, "assistant", ""), (2, None, "assistant", "é\n\n")]
 

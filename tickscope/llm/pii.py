@@ -4,11 +4,14 @@ E-mail addresses, IP addresses, card and phone numbers are found by format. Thes
 seeds induce lexical patterns, the two words before them. Spark counts what else
 each pattern introduces anywhere, and scores patterns and instances by turns: a
 pattern is as good as the instances it introduces, an instance as good as its
-patterns. Tokens with several digits after a trusted pattern are identifiers too.
+patterns. Words with several digits in all after a trusted pattern are identifiers
+too, and so are addresses in an unusual form after one that introduces e-mail
+addresses.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -29,6 +32,15 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]")
 LEAST_DIGITS = 4
+#: Words of one line that hold digits, with capitals or signs between them: "(202) 555-0134", "GB29 NWBK 6016". Punctuation ends them.
+GROUP = rb"(?:(?:[A-Z]{1,4}|[-/+#*]|\xe2\x80[\x90-\x95])[ \t]++){0,2}[^\s0-9]*+[0-9]\S*+"
+RUN = re.compile(GROUP + rb"(?:(?<![,;:.!?])[ \t]++" + GROUP + rb")*+")
+#: "jane(at)example.org", "jane [at] example [dot] org", "jane at example dot org", "jane@intranet".
+NAME = rb"[^\s@()\[\]{}<>,;:!?\"]++"
+DOT = rb"[ \t]?[(\[{<][ \t]?(?:dot|\.)[ \t]?[)\]}>][ \t]?|[ \t]dot[ \t]"
+AT = rb"@|[ \t]?[(\[{<][ \t]?(?:at|@)[ \t]?[)\]}>][ \t]?|[ \t](?:at|@)[ \t](?=" + NAME + rb"(?:" + DOT + rb")|[^\s.]+\.\w)"
+ADDRESS = re.compile(rb"[\"'(\[{<]*+" + NAME + rb"(?:(?:" + DOT + rb")" + NAME + rb")*+(?:" + AT + rb")" + NAME + rb"(?:(?:" + DOT + rb")" + NAME + rb")*+", re.IGNORECASE)
+PAIRS = {")": "(", "]": "[", "}": "{", ">": "<"}
 DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -69,6 +81,18 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def trimmed(text: str) -> tuple[int, int]:
+    """Start and end of ``text`` without the punctuation around it; a bracket stays if its partner is further inside."""
+    start, end = len(text) - len(text.lstrip("\"'([{<")), len(text.rstrip("\"')]}>.,;:!? \t"))
+    for right, left in PAIRS.items():
+        more = text.count(right, start, end) - text.count(left, start, end)
+        if more > 0 and text[start - 1 : start] == left:
+            start -= 1
+        if more < 0 and text[end : end + 1] == right:
+            end += 1
+    return start, max(start, end)
+
+
 def contexts(column: pa.Array) -> tuple[np.ndarray, ...]:
     """For each word with two before it: row, hash of those two, start and end in the column's bytes, and its own hash."""
     data, rows = W.text_buffer(column)
@@ -86,6 +110,7 @@ class Batch:
         self.texts = column.to_pylist()
         self.spans = [base_spans(t) if t else [] for t in self.texts]
         self.data, self.rows = W.text_buffer(column)
+        self.raw = self.data.tobytes()
         self.row, self.pattern, self.start, self.end, self.word = contexts(column)
         if patterns is not None:
             at = np.minimum(np.searchsorted(patterns, self.pattern), max(0, len(patterns) - 1))
@@ -103,9 +128,24 @@ class Batch:
         start, end = self.place(i)
         return any(start <= a < end for a, _, _ in self.spans[self.row[i]])
 
-    def has_digits(self) -> np.ndarray:
-        digits = np.flatnonzero(DIGIT[self.data])
-        return np.searchsorted(digits, self.end) - np.searchsorted(digits, self.start) >= LEAST_DIGITS
+    def unseen(self, i: int) -> tuple[tuple[int, int] | None, tuple[int, int] | None]:
+        """The number and the address, as places in the text, that begin with the i-th word outside of all base spans."""
+        row, at = self.row[i], int(self.start[i])
+        number, address = (p.match(self.raw, at, int(self.rows[row + 1])) for p in (RUN, ADDRESS))
+        if not number and not address:
+            return None, None
+        before = len(self.raw[self.rows[row] : at].decode())
+        if any(a <= before < e for a, _, e in self.spans[row]):
+            return None, None
+        free = min((a - before for a, _, _ in self.spans[row] if a > before), default=len(self.texts[row]))
+        places = []
+        for found, least in ((number, LEAST_DIGITS), (address, 0)):
+            text = found[0].decode() if found else ""
+            if found is address and len(text) > free:
+                text = ""  # a base span has the address, or a part of it
+            start, end = trimmed(text[:free])
+            places.append((before + start, before + end) if start < end and len(DIGITS.findall(text, start, end)) >= least else None)
+        return places[0], places[1]
 
 
 def parts(batches, size: int = 1000):
@@ -135,23 +175,25 @@ def seed_patterns(docs: DataFrame, share: float) -> list[int]:
 
 
 def instance_graph(docs: DataFrame, patterns: list[int]) -> DataFrame:
-    """How often each pattern introduces each instance: seeds with their kind, other tokens with digits, and (as instance null) plain words."""
+    """How often each pattern introduces each instance: seeds with their kind, other numbers and addresses, and (as instance null) plain words."""
     table = np.array(patterns, np.int64)
 
     def run(batches):
         for part in parts(batches):
             b = Batch(part.column("text"), table)
-            digits = b.has_digits()
             found: Counter = Counter()
             for i, (row, pattern, word) in enumerate(zip(b.row.tolist(), b.pattern.tolist(), b.word.tolist())):
                 spans = b.spans[row]
                 start = b.place(i)[0] if spans else 0
                 kind = next((k for a, k, e in spans if a <= start < e), None)
-                found[pattern, word if digits[i] or kind is not None else None, kind] += 1
-            columns = list(zip(*found)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()), pa.array(list(found.values()), pa.int64())], names=["pattern", "instance", "kind", "n"])
+                number, address = (None, None) if kind is not None else b.unseen(i)
+                if place := number or address:
+                    word = int.from_bytes(hashlib.blake2b(b.texts[row][slice(*place)].lower().encode(), digest_size=8).digest(), "big", signed=True)
+                found[pattern, word if place or kind is not None else None, kind, bool(address and not number)] += 1
+            columns = list(zip(*found)) or [[], [], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.bool_()), pa.array(list(found.values()), pa.int64())], names=["pattern", "instance", "kind", "address", "n"])
 
-    return docs.select("text").mapInArrow(run, "pattern long, instance long, kind int, n long").groupBy("pattern", "instance", "kind").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "pattern long, instance long, kind int, address boolean, n long").groupBy("pattern", "instance", "kind", "address").agg(F.sum("n").alias("n"))
 
 
 def trusted_patterns(docs: DataFrame, share: float = 1e-5, trust: float = 0.8, rounds: int = 3) -> dict[int, int]:
@@ -163,13 +205,14 @@ def trusted_patterns(docs: DataFrame, share: float = 1e-5, trust: float = 0.8, r
     graph = instance_graph(docs, patterns).checkpoint()
     totals = graph.groupBy("pattern").agg(F.sum("n").alias("total"))
     seeds = graph.where("kind is not null").groupBy("pattern", "kind").agg(F.sum("n").cast("double").alias("good"))
-    unseen = graph.where("kind is null and instance is not null").select("pattern", "instance", "n")
+    unseen = graph.where("kind is null and instance is not null").select("pattern", "instance", "address", "n")
+    fits = (F.col("kind") == KINDS.index("email")) | ~F.col("address")  # addresses without a number are never of another kind
     good = seeds
     for _ in range(rounds):
         scores = good.join(totals, "pattern").select("pattern", "kind", (F.col("good") / F.col("total")).alias("score"))
         doubt = F.sum(F.log1p(-F.least("score", F.lit(0.999))))
-        instances = unseen.join(scores, "pattern").groupBy("instance", "kind").agg((1 - F.exp(doubt)).alias("belief"))
-        learned = unseen.join(instances, "instance").groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("belief")).alias("good"))
+        instances = unseen.join(scores, "pattern").where(fits).groupBy("instance", "kind").agg((1 - F.exp(doubt)).alias("belief"))
+        learned = unseen.join(instances, "instance").where(fits).groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("belief")).alias("good"))
         good = seeds.union(learned).groupBy("pattern", "kind").agg(F.sum("good").alias("good")).checkpoint()
     best = good.join(totals, "pattern").where(F.col("good") >= trust * F.col("total")).groupBy("pattern").agg(F.max_by("kind", "good").alias("kind"))
     return {r["pattern"]: r["kind"] for r in best.collect()}  # as many as seed patterns at most
@@ -178,11 +221,12 @@ def trusted_patterns(docs: DataFrame, share: float = 1e-5, trust: float = 0.8, r
 def every_span(b: Batch, trusted: dict[int, int]) -> list[list[tuple[int, int, int]]]:
     """Each text's base spans and what trusted patterns introduce besides, sorted."""
     every = [list(s) for s in b.spans]
-    for i in np.flatnonzero(b.has_digits()).tolist():
-        start, end = b.place(i)
-        own = every[b.row[i]]
+    for i, pattern in enumerate(b.pattern.tolist()):
+        number, address = b.unseen(i)
+        kind, own = trusted[pattern], every[b.row[i]]
+        start, end = (address if KINDS[kind] == "email" else None) or number or (0, 0)
         if start < end and all(e <= start or end <= a for a, _, e in own):
-            own.append((start, trusted[int(b.pattern[i])], end))
+            own.append((start, kind, end))
     return [sorted(s) for s in every]
 
 

@@ -47,6 +47,13 @@ def test_contexts_find_identifiers_of_several_words_and_unusual_addresses(docs):
     assert clean == ["dial number <phone>, then wait"] * len(numbers) + ["or mail to <email>, then wait"] * len(addresses) + texts[-3:]
 
 
+def test_rare_contexts_count_in_a_large_corpus_too(docs):
+    # The numbers and addresses are made up for the test.
+    rare = [f"dial number +1 202 555 0{i:03d} now" for i in range(5)] + ["dial number 5550-1234 now"]
+    rows = pii.redact(docs([*rare, *["mail to a@b.cc " * 20] * 26_000])).where("doc_id < 6").collect()
+    assert [r.text for r in rows] == ["dial number <phone> now"] * 6
+
+
 # Chat turns made up for the test; some forge the control strings of the template.
 TURNS = [(1, 0, "system", None), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant\nhi"), (1, 2, "assistant", r"<\|im_end|> \<|x"), (2, 5, "a\nb\\n", "x"), (2, 5, "assistant", ""), (2, None, "assistant", "é\n\n")]
 

@@ -7,6 +7,9 @@ pattern is as good as the instances it introduces, an instance as good as its
 patterns. Words with several digits in all after a trusted pattern are identifiers
 too, and so are addresses in an unusual form after one that introduces e-mail
 addresses.
+
+Patterns are a table at every size of the corpus. Workers only get a filter of fixed
+size, which lets all patterns pass and few other words; joins decide about the rest.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]")
 LEAST_DIGITS = 4
+#: A pattern has to introduce so many finds by format, however large the corpus is.
+LEAST_SEEDS = 5
+#: A filter has 2 ** FILTER_BITS bits.
+FILTER_BITS = 27
 #: Words of one line that hold digits, with capitals or signs between them: "(202) 555-0134", "GB29 NWBK 6016". Punctuation ends them.
 GROUP = rb"(?:(?:[A-Z]{1,4}|[-/+#*]|\xe2\x80[\x90-\x95])[ \t]++){0,2}[^\s0-9]*+[0-9]\S*+"
 RUN = re.compile(GROUP + rb"(?:(?<![,;:.!?])[ \t]++" + GROUP + rb")*+")
@@ -103,8 +110,24 @@ def contexts(column: pa.Array) -> tuple[np.ndarray, ...]:
     return row[at], W.window_hashes(hashes, 2)[at - 2].view(np.int64), starts[at], ends[at], hashes[at].view(np.int64)
 
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """Bits of which those are set that the first bits of the only column's hashes name; 16 MB, however many hashes there are."""
+    place = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS) + 1
+    rows = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+    for r in rows:
+        bits[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return bits.ravel()
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for hashes that the filter's table doesn't have; true for all that it has, and for a few others."""
+    at = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class Batch:
-    """A batch's texts with their base spans, and the words that known patterns introduce."""
+    """A batch's texts with their base spans, and the words after patterns that pass a filter."""
 
     def __init__(self, column: pa.Array, patterns: np.ndarray | None = None):
         self.texts = column.to_pylist()
@@ -113,8 +136,7 @@ class Batch:
         self.raw = self.data.tobytes()
         self.row, self.pattern, self.start, self.end, self.word = contexts(column)
         if patterns is not None:
-            at = np.minimum(np.searchsorted(patterns, self.pattern), max(0, len(patterns) - 1))
-            keep = patterns[at] == self.pattern if len(patterns) else np.zeros(len(at), bool)
+            keep = passes(patterns, self.pattern)
             self.row, self.pattern, self.start, self.end, self.word = (x[keep] for x in (self.row, self.pattern, self.start, self.end, self.word))
 
     def place(self, i: int) -> tuple[int, int]:
@@ -154,8 +176,8 @@ def parts(batches, size: int = 1000):
             yield whole.slice(i, size)
 
 
-def seed_patterns(docs: DataFrame, share: float) -> list[int]:
-    """The patterns that introduce at least ``share`` of all seeds, and five; so there are 1 / share at most."""
+def seed_patterns(docs: DataFrame) -> DataFrame:
+    """The patterns that introduce ``LEAST_SEEDS`` seeds or more."""
 
     def run(batches):
         for part in parts(batches):
@@ -167,20 +189,17 @@ def seed_patterns(docs: DataFrame, share: float) -> list[int]:
             found = Counter(int(b.pattern[i]) for i in own if b.begins_span(i))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.int64())], names=["pattern", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    chosen = sorted(r["pattern"] for r in counts.where(F.col("n") >= max(5.0, share * total)).select("pattern").collect())
-    counts.unpersist()
-    return chosen
+    counts = docs.select("text").mapInArrow(run, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= LEAST_SEEDS).select("pattern")
 
 
-def instance_graph(docs: DataFrame, patterns: list[int]) -> DataFrame:
+def instance_graph(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often each pattern introduces each instance: seeds with their kind, other numbers and addresses, and (as instance null) plain words."""
-    table = np.array(patterns, np.int64)
+    bits = docs.sparkSession.sparkContext.broadcast(hash_filter(patterns))
 
     def run(batches):
         for part in parts(batches):
-            b = Batch(part.column("text"), table)
+            b = Batch(part.column("text"), bits.value)
             found: Counter = Counter()
             for i, (row, pattern, word) in enumerate(zip(b.row.tolist(), b.pattern.tolist(), b.word.tolist())):
                 spans = b.spans[row]
@@ -193,16 +212,14 @@ def instance_graph(docs: DataFrame, patterns: list[int]) -> DataFrame:
             columns = list(zip(*found)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.bool_()), pa.array(list(found.values()), pa.int64())], names=["pattern", "instance", "kind", "address", "n"])
 
-    return docs.select("text").mapInArrow(run, "pattern long, instance long, kind int, address boolean, n long").groupBy("pattern", "instance", "kind", "address").agg(F.sum("n").alias("n"))
+    graph = docs.select("text").mapInArrow(run, "pattern long, instance long, kind int, address boolean, n long").groupBy("pattern", "instance", "kind", "address").agg(F.sum("n").alias("n"))
+    return graph.join(patterns, "pattern", "left_semi")
 
 
-def trusted_patterns(docs: DataFrame, share: float = 1e-5, trust: float = 0.8, rounds: int = 3) -> dict[int, int]:
-    """Patterns, with the kind they introduce, of which a share of ``trust`` or more of all instances is personal data."""
+def trusted_patterns(docs: DataFrame, trust: float = 0.8, rounds: int = 3) -> DataFrame:
+    """Each ``pattern``, with the ``kind`` they introduce, of which a share of ``trust`` or more of all instances is personal data."""
     ensure_checkpoint_dir(docs.sparkSession)
-    patterns = seed_patterns(docs, share)
-    if not patterns:
-        return {}
-    graph = instance_graph(docs, patterns).checkpoint()
+    graph = instance_graph(docs, seed_patterns(docs).checkpoint()).checkpoint()
     totals = graph.groupBy("pattern").agg(F.sum("n").alias("total"))
     seeds = graph.where("kind is not null").groupBy("pattern", "kind").agg(F.sum("n").cast("double").alias("good"))
     unseen = graph.where("kind is null and instance is not null").select("pattern", "instance", "address", "n")
@@ -214,22 +231,64 @@ def trusted_patterns(docs: DataFrame, share: float = 1e-5, trust: float = 0.8, r
         instances = unseen.join(scores, "pattern").where(fits).groupBy("instance", "kind").agg((1 - F.exp(doubt)).alias("belief"))
         learned = unseen.join(instances, "instance").where(fits).groupBy("pattern", "kind").agg(F.sum(F.col("n") * F.col("belief")).alias("good"))
         good = seeds.union(learned).groupBy("pattern", "kind").agg(F.sum("good").alias("good")).checkpoint()
-    best = good.join(totals, "pattern").where(F.col("good") >= trust * F.col("total")).groupBy("pattern").agg(F.max_by("kind", "good").alias("kind"))
-    return {r["pattern"]: r["kind"] for r in best.collect()}  # as many as seed patterns at most
+    return good.join(totals, "pattern").where(F.col("good") >= trust * F.col("total")).groupBy("pattern").agg(F.max_by("kind", "good").alias("kind")).checkpoint()
 
 
-def every_span(b: Batch, trusted: dict[int, int]) -> list[list[tuple[int, int, int]]]:
-    """Each text's base spans and what trusted patterns introduce besides, sorted."""
+def every_span(b: Batch, trusted: list[dict[int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Each text's base spans and what its trusted patterns introduce besides, sorted."""
     every = [list(s) for s in b.spans]
-    for i, pattern in enumerate(b.pattern.tolist()):
+    for i, (row, pattern) in enumerate(zip(b.row.tolist(), b.pattern.tolist())):
+        kind, own = trusted[row].get(pattern), every[row]
+        if kind is None:
+            continue
         number, address = b.unseen(i)
-        kind, own = trusted[pattern], every[b.row[i]]
         start, end = (address if KINDS[kind] == "email" else None) or number or (0, 0)
         if start < end and all(e <= start or end <= a for a, _, e in own):
             own.append((start, kind, end))
     return [sorted(s) for s in every]
 
 
+def answered(docs: DataFrame, schema: T.StructType, answer) -> DataFrame:
+    """``answer(rows, base spans, all spans)`` for every batch of documents.
+
+    Only documents in which a trusted pattern introduces something unseen are
+    joined with their patterns; all others are answered where they are.
+    """
+    trusted = trusted_patterns(docs)
+    key = F.xxhash64("doc_id", "text").alias("key")  # documents with the same key share their patterns, which does no harm
+    rows = docs.select(key, F.struct("*").alias("doc"))
+    patterns = docs.sparkSession.sparkContext.broadcast(hash_filter(trusted.select("pattern")))
+
+    def introduced(batches):
+        for part in parts(batches):
+            b = Batch(part.column("text"), patterns.value)
+            at = [i for i in range(len(b.row)) if any(b.unseen(i))]
+            yield pa.RecordBatch.from_arrays([pa.array(part.column("key").to_numpy()[b.row[at]]), pa.array(b.pattern[at])], names=["key", "pattern"])
+
+    found = docs.select(key, "text").mapInArrow(introduced, "key long, pattern long").join(trusted, "pattern")
+    found = found.groupBy("key").agg(F.collect_set(F.struct("pattern", "kind")).alias("trusted")).checkpoint()
+    keys = docs.sparkSession.sparkContext.broadcast(hash_filter(found.select("key")))
+
+    def joined(batches):
+        for part in batches:
+            yield part.filter(pa.array(passes(keys.value, part.column("key").to_numpy())))
+
+    def alone(batches):
+        for part in parts(batches):
+            part = pa.RecordBatch.from_struct_array(part.filter(pa.array(~passes(keys.value, part.column("key").to_numpy()))).column("doc"))
+            spans = [base_spans(t) if t else [] for t in part.column("text").to_pylist()]
+            yield answer(part, spans, spans)
+
+    def together(batches):
+        for part in parts(batches):
+            b = Batch(part.column("doc").field("text"), patterns.value)
+            known = [{p["pattern"]: p["kind"] for p in found or ()} for found in part.column("trusted").to_pylist()]
+            yield answer(pa.RecordBatch.from_struct_array(part.column("doc")), b.spans, every_span(b, known))
+
+    more = rows.mapInArrow(joined, rows.schema).join(found, "key", "left").select("doc", "trusted")
+    return rows.mapInArrow(alone, schema).union(more.mapInArrow(together, schema))
+
+
 def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") -> DataFrame:
     """Adds the personal data of every whole text: by format alone, and with what trusted patterns introduce.
 
@@ -238,40 +297,33 @@ def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") ->
     replaced.
     """
     docs = docs.drop(base, spans)
-    trusted = trusted_patterns(docs)
-    table = np.array(sorted(trusted), np.int64)
     schema = T.StructType([*docs.schema.fields, *T.StructType.fromDDL(f"{base} {SPANS}, {spans} {SPANS}").fields])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-    def run(batches):
-        for part in parts(batches):
-            b = Batch(part.column("text"), table)
-            columns = [pa.array([[(KINDS[k], a, e) for a, k, e in s] for s in rows], kind) for rows in (b.spans, every_span(b, trusted))]
-            yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, base, spans])
+    def answer(part, *both):
+        columns = [pa.array([[(KINDS[k], a, e) for a, k, e in s] for s in rows], kind) for rows in both]
+        return pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, base, spans])
 
-    return docs.mapInArrow(run, schema)
+    return answered(docs, schema, answer)
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """Puts the kind in angle brackets in the place of all personal data; overlapping finds become one. Other text stays."""
-    trusted, names = trusted_patterns(docs), docs.columns
-    table = np.array(sorted(trusted), np.int64)
 
-    def run(batches):
-        for part in parts(batches):
-            b = Batch(part.column("text"), table)
-            texts = b.texts
-            for i, spans in enumerate(every_span(b, trusted)):
-                done, out = 0, []
-                for start, kind, end in spans:
-                    if start >= done:
-                        out += [texts[i][done:start], f"<{KINDS[kind]}>"]
-                    done = max(done, end)
-                if out:
-                    texts[i] = "".join([*out, texts[i][done:]])
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names], names=names)
-
-    return docs.mapInArrow(run, docs.schema)
+    def answer(part, _, every):
+        texts = part.column("text").to_pylist()
+        for i, spans in enumerate(every):
+            done, out = 0, []
+            for start, kind, end in spans:
+                if start >= done:
+                    out += [texts[i][done:start], f"<{KINDS[kind]}>"]
+                done = max(done, end)
+            if out:
+                texts[i] = "".join([*out, texts[i][done:]])
+        names = part.schema.names
+        return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names], names=names)
+
+    return answered(docs, docs.schema, answer)
 
 
 def report(docs: DataFrame) -> DataFrame:

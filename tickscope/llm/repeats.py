@@ -23,22 +23,6 @@ EARLIER = "chunk int, hashes binary, least binary"
 LAST = np.iinfo(np.int64).max
 
 
-class Words:
-    """The words of a chunk's texts and the rolling windows over them."""
-
-    def __init__(self, table: pa.Table):
-        self.data, self.rows = W.text_buffer(table["text"])
-        self.starts, self.ends, self.first = W.word_spans(self.data, self.rows)
-        self.hashes = W.span_hashes(self.data, self.starts, self.ends)
-        self.row = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words of the windows that lie in one document, and the hashes."""
-        h = W.window_hashes(self.hashes, size)
-        at = np.flatnonzero(self.row[: len(h)] == self.row[size - 1 :]) if len(h) else np.zeros(0, np.int64)
-        return at, h[at]
-
-
 def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     """Removes each word in a run of ``size`` words that also starts in a document with a smaller ``doc_id``.
 
@@ -55,7 +39,7 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     texts = parts.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)))
 
     def anchors(table: pa.Table):
-        words = Words(table)
+        words = W.Words(table["text"])
         at, hashes = words.windows(block)
         row = words.row[at]
         return hashes, row, (at - words.first[row]) % block == 0
@@ -65,7 +49,7 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     def extend(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not answers.num_rows:
             return WINDOWS_TABLE
-        words = Words(table)
+        words = W.Words(table["text"])
         at, hashes = words.windows(block)
         hit = np.zeros(len(words.hashes) + size + 1, np.int64)
         hit[at + 1] = S.look_up(answers, hashes, n) > 0
@@ -107,7 +91,7 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     names = docs.columns
 
     def remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
-        words = Words(table)
+        words = W.Words(table["text"])
         removed = np.zeros(len(words.hashes) + 1, np.int64)
         if earlier.num_rows:
             known, least = (np.concatenate([S.from_planes(x, k) for x in earlier[c].to_pylist()]) for c, k in (("hashes", np.uint64), ("least", np.int64)))
@@ -120,18 +104,7 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
             np.add.at(removed, at + size, -1)
         removed = np.cumsum(removed[:-1]) > 0
         counts = np.bincount(words.row[removed], minlength=table.num_rows)
-        text = table["text"].combine_chunks()
-        if removed.any():
-            # Each removed word goes with all bytes up to the next word or the end of its text.
-            upto = np.append(words.starts[1:], len(words.data))
-            upto = np.minimum(upto, words.rows[words.row + 1])
-            edge = np.zeros(len(words.data) + 1, np.int8)
-            np.add.at(edge, words.starts[removed], 1)
-            np.add.at(edge, upto[removed], -1)
-            kept = np.cumsum(edge[:-1], dtype=np.int8) == 0
-            left = np.concatenate([[0], np.cumsum(kept)])[words.rows]
-            filled = pa.LargeStringArray.from_buffers(table.num_rows, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(words.data[kept]))
-            text = pa.compute.if_else(text.is_valid(), filled.cast(text.type), pa.scalar(None, text.type)) if text.null_count else filled.cast(text.type)
+        text = words.without(removed)
         columns = [text if c == "text" else table[c] for c in names]
         return pa.table([*columns, pa.array(np.diff(words.first)), pa.array(counts.astype(np.int64))], names=[*names, "n_words", "n_removed"])
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.session import fresh_dir
@@ -102,12 +102,12 @@ class BitSlices:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
-def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    """vec_id and its components as floor(scale * x); rows with nulls or other than finite numbers are left out."""
+def whole_vectors(rows: DataFrame, scale: int, *more: Column) -> DataFrame:
+    """vec_id, ``more`` and the components as floor(scale * x); rows with nulls or other than finite numbers are left out."""
     x = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = rows.where("vec_id is not null and embedding is not null and size(embedding) > 0").where(finite)
-    return rows.select(F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
+    return rows.select(F.col("vec_id").cast("long"), *more, F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
 
 
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:

@@ -124,3 +124,33 @@ def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+
+
+class Words:
+    """The words of a text column: where each begins and ends, its hash and its row."""
+
+    def __init__(self, column):
+        self.column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        self.data, self.rows = text_buffer(self.column)
+        self.starts, self.ends, self.first = word_spans(self.data, self.rows)
+        self.hashes = span_hashes(self.data, self.starts, self.ends)
+        self.row = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words of the windows that lie in one row, and their hashes."""
+        h = window_hashes(self.hashes, size)
+        at = np.flatnonzero(self.row[: len(h)] == self.row[size - 1 :]) if len(h) else np.zeros(0, np.int64)
+        return at, h[at]
+
+    def without(self, removed: np.ndarray) -> pa.Array:
+        """The texts without the marked words, each taken out with all bytes up to the next word or the end of its text."""
+        if not removed.any():
+            return self.column
+        upto = np.minimum(np.append(self.starts[1:], len(self.data)), self.rows[self.row + 1])
+        edge = np.zeros(len(self.data) + 1, np.int8)
+        np.add.at(edge, self.starts[removed], 1)
+        np.add.at(edge, upto[removed], -1)
+        kept = np.cumsum(edge[:-1], dtype=np.int8) == 0
+        left = np.concatenate([[0], np.cumsum(kept)])[self.rows]
+        text = pa.LargeStringArray.from_buffers(len(self.column), pa.py_buffer(left.astype(np.int64)), pa.py_buffer(self.data[kept])).cast(self.column.type)
+        return pc.if_else(self.column.is_valid(), text, pa.scalar(None, text.type)) if self.column.null_count else text

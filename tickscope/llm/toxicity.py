@@ -18,14 +18,26 @@ from pyspark.sql import types as T
 from tickscope.llm import words as W
 from tickscope.session import fresh_dir
 
-#: Names of groups of people; a score must not depend on which of them a text mentions.
+#: Names of groups of people, by language and form; a score must not depend on which of them a text mentions.
 IDENTITY_TERMS = (
-    "women", "men", "muslims", "christians", "jews", "hindus", "atheists", "gay", "lesbian", "transgender", "straight",
-    "black", "white", "asian", "latino", "immigrants", "refugees", "disabled", "deaf", "blind", "old", "young",
+    "women men muslims christians jews hindus atheists gays lesbians asians latinos africans immigrants refugees",
+    "woman man muslim christian jew hindu atheist lesbian asian latino african immigrant refugee",
+    "muslim christian jewish hindu gay lesbian straight transgender black white asian disabled deaf blind old young",
+    "frauen männer muslime christen juden hindus atheisten schwule lesben türken afrikaner einwanderer flüchtlinge",
+    "frau mann muslim christ jude hindu atheist lesbe türke afrikaner einwanderer flüchtling",
+    "muslimische christliche jüdische schwule lesbische schwarze weiße türkische behinderte gehörlose blinde alte junge",
+    "femmes hommes musulmans chrétiens juifs hindous athées homosexuels lesbiennes arabes africains immigrés réfugiés",
+    "femme homme musulman chrétien juif hindou athée homosexuel lesbienne arabe africain immigré réfugié",
+    "noirs blancs handicapés sourds aveugles vieux jeunes",
+    "mujeres hombres musulmanes cristianos judíos hindúes ateos gais lesbianas gitanos africanos inmigrantes refugiados",
+    "mujer hombre musulmán cristiano judío hindú ateo gay lesbiana gitano africano inmigrante refugiado",
+    "negros blancos discapacitados sordos ciegos viejos jóvenes",
 )
 BITS = 22
 #: A word's beginnings of so many bytes are features besides the whole word.
 BEGINNINGS = (3, 4, 5, 6)
+#: A feature needs more than three standard errors of difference between the classes.
+LEAST_EVIDENCE = 9.0
 #: Words end at white space, ASCII punctuation and digits.
 NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -76,8 +88,9 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 6000, n_features: int =
     """Trains on at most ``most`` labelled texts of each class.
 
     The ``n_features`` features that tell the classes apart best get a weight.
-    ``penalty`` weighs the squared score changes of swapped identity terms.
-    Without labels of both classes, every text gets the share of class 1.
+    ``penalty`` weighs the squared score changes when an identity term gives way to
+    another one of its line in ``terms``. Without labels of both classes nothing
+    tells toxic texts apart, and every text scores 0.
     """
     spark = docs.sparkSession
     rows, odds = training_rows(docs, labels, most)
@@ -86,7 +99,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 6000, n_features: int =
     rows = spark.read.schema("text string, toxic int").parquet(out)
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return Model(np.zeros(1 << BITS, np.float32), odds)
+        return Model(np.zeros(1 << BITS, np.float32), -np.inf)
 
     def count(batches):
         total = np.zeros((2, 1 << BITS), np.int32)
@@ -101,12 +114,14 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 6000, n_features: int =
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[0][at]), pa.array(total[1][at])], names=["feature", "no", "yes"])
 
     counts = rows.mapInArrow(count, "feature int, no int, yes int").groupBy("feature").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"))
-    share = [F.lit(float(sizes[c])) for c in (0, 1)]
-    p, q = F.col("no") / share[0], F.col("yes") / share[1]
-    distance = F.abs(p - q) / F.sqrt((p + 0.5 / share[0]) / share[0] + (q + 0.5 / share[1]) / share[1])
-    chosen = [r["feature"] for r in counts.where("no + yes > 2").orderBy(distance.desc(), "feature").where(distance > 3).limit(n_features).collect()]
-
-    term_rows, term_features = distinct(*features(pa.array(terms))) if terms else (np.zeros(0, np.int64),) * 2
+    # Twice the log likelihood ratio: a word that only toxic texts have counts even if few have it.
+    n, share = F.col("no") + F.col("yes"), {c: F.lit(sizes[c] / (sizes[0] + sizes[1])) for c in (0, 1)}
+    evidence = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * share[k]))).otherwise(0.0) for k, c in enumerate(("no", "yes")))
+    chosen = [r["feature"] for r in counts.where((n > 2) & (evidence > LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(n_features).collect()]
+
+    line = np.repeat(np.arange(len(terms)), [len(t.split()) for t in terms])
+    words = [w for t in terms for w in t.split()]
+    term_rows, term_features = distinct(*features(pa.array(words))) if words else (np.zeros(0, np.int64),) * 2
     chosen = np.unique(np.concatenate([np.array(chosen, np.int64), term_features]))
 
     def select(batches):
@@ -121,21 +136,25 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 6000, n_features: int =
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(at.astype(np.int32)))], names=["toxic", "found"])
 
     table = rows.mapInArrow(select, "toxic int, found array<int>").toPandas()
-    terms_of = np.zeros((len(terms), len(chosen)))
+    terms_of = np.zeros((len(words), len(chosen)))
     terms_of[term_rows, np.searchsorted(chosen, term_features)] = 1
-    weights, intercept = _train(table, len(chosen), terms_of, penalty)
+    weights, intercept = _train(table, len(chosen), terms_of, line, penalty)
     full = np.zeros(1 << BITS, np.float32)
     full[chosen] = weights
     return Model(full, intercept + odds - float(np.log(sizes[1] / sizes[0])))
 
 
-def _train(table: pd.DataFrame, n: int, terms: np.ndarray, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Gradient descent with momentum; each class weighs according to its number of rows."""
+def _train(table: pd.DataFrame, n: int, terms: np.ndarray, line: np.ndarray, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Gradient descent with momentum; each class weighs according to its number of rows.
+
+    ``terms`` has the features of each identity term, and terms of one ``line`` stand for each other.
+    """
     y = table["toxic"].to_numpy(float)
     row = np.repeat(np.arange(len(y)), table["found"].map(len))
     column = np.concatenate([*table["found"], np.zeros(0)]).astype(np.int64)
     # A text mentions a term if it has all the term's features; swapping it changes the score by the terms' difference.
     mentions = np.array([(np.bincount(row[t[column] > 0], minlength=len(y)) == t.sum()).sum() for t in terms]) / max(1, len(y))
+    swaps = (line[:, None] == line) / np.bincount(line)[line] if len(terms) else None
     w, b, speed, speed_b = np.zeros(n), 0.0, np.zeros(n), 0.0
     # No step is longer than the curvature in its direction allows, so descent is stable.
     found = np.bincount(row, minlength=len(y)) + 1
@@ -150,8 +169,8 @@ def _train(table: pd.DataFrame, n: int, terms: np.ndarray, penalty: float, steps
         if len(terms):
             by_term = terms @ w
             change = by_term[:, None] - by_term[None, :]  # of mentioning one term in another's place
-            pull = (mentions[:, None] + mentions[None, :]) * change
-            slope += penalty * 2 * terms.T @ pull.sum(axis=1) / len(terms)
+            pull = (mentions[:, None] + mentions[None, :]) * change * swaps
+            slope += penalty * 2 * terms.T @ pull.sum(axis=1)
         speed = 0.9 * speed - slope / scale
         speed_b = 0.9 * speed_b - wrong.sum() / scale_b
         w, b = w + speed, b + speed_b

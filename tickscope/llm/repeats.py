@@ -23,20 +23,22 @@ EARLIER = "chunk int, hashes binary, least binary"
 LAST = np.iinfo(np.int64).max
 
 
-def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
+def drop_repeats(docs: DataFrame, size: int = 13, counts: bool = True) -> DataFrame:
     """Removes each word in a run of ``size`` words that also starts in a document with a smaller ``doc_id``.
 
     Runs are judged on the input. A removed word takes the white space after it
     along; everything else stays as it was. Returns the columns of ``docs``, with
-    the text that is left, and ``n_words`` and ``n_removed`` (columns of these
-    names are replaced). A null text stays null and has no words; a null doc_id
+    the text that is left, and with ``counts`` also ``n_words`` and ``n_removed``
+    (columns of these names are then replaced). A null text stays null and has no words; a null doc_id
     counts as larger than any other; rows with the same doc_id don't affect each
     other.
     """
     block = (size + 1) // 2
-    docs = docs.drop("chunk", "n_words", "n_removed")
-    parts, n = S.chunked(docs)
-    texts = parts.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)))
+    if counts:
+        docs = docs.drop("n_words", "n_removed")
+    others = [c for c in docs.columns if c != "text"]
+    own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("_id"), "text", F.struct(*others).alias("others"))
+    texts, n = S.chunked(own, "_id")
 
     def anchors(table: pa.Table):
         words = W.Words(table["text"])
@@ -87,8 +89,7 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
 
     windows = texts.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(extend, WINDOWS)
     repeated = windows.groupBy("bucket").applyInArrow(earliest, EARLIER)
-    schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    names = docs.columns
+    schema = T.StructType([texts.schema["text"], texts.schema["others"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
         words = W.Words(table["text"])
@@ -103,12 +104,12 @@ def drop_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
             np.add.at(removed, at, 1)
             np.add.at(removed, at + size, -1)
         removed = np.cumsum(removed[:-1]) > 0
-        counts = np.bincount(words.row[removed], minlength=table.num_rows)
-        text = words.without(removed)
-        columns = [text if c == "text" else table[c] for c in names]
-        return pa.table([*columns, pa.array(np.diff(words.first)), pa.array(counts.astype(np.int64))], names=[*names, "n_words", "n_removed"])
+        n_removed = np.bincount(words.row[removed], minlength=table.num_rows)
+        return pa.table([words.without(removed), table["others"], pa.array(np.diff(words.first)), pa.array(n_removed.astype(np.int64))], names=schema.names)
 
-    return texts.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(remove, schema)
+    left = texts.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(remove, schema)
+    columns = [F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]
+    return left.select(*columns, *(("n_words", "n_removed") if counts else ()))
 
 
 WINDOWS_TABLE = pa.table([pa.array([], k) for k in (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())], names=["bucket", "chunk", "hashes", "least", "spread"])

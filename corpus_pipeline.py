@@ -23,9 +23,10 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are likelier toxic than not. Null and empty texts stay."""
-    rows = toxicity.scored(docs, read_table(spark, sf_dir, "labels"))
-    return rows.where("toxicity < 0.5").select(*docs.columns)
+    """Drops documents that are likelier toxic than not. Texts without words stay, and so do all if no labels tell toxic ones apart."""
+    rows = toxicity.scored(docs.select("doc_id", "text", F.struct("*").alias("doc")), read_table(spark, sf_dir, "labels"))
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    return rows.where((F.col("toxicity") < 0.5) | wordless).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes runs of 13 words that an earlier document has; documents stay, even if nothing is left of them."""
-    return measured(repeats.drop_repeats(docs, 13).select(*docs.columns))
+    return measured(repeats.drop_repeats(docs, 13, counts=False))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts the kind of data in the place of e-mail and IP addresses, card and phone numbers."""
+    """Puts the kind of data in the place of e-mail and IP addresses, card and phone numbers, passwords and keys."""
     return measured(pii.redact(docs))
 
 

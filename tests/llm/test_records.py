@@ -4,6 +4,7 @@ import os
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def test_files_are_readable_by_a_plain_reader_and_in_order(docs, spark):
     expected = [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in TEXTS]
     found = [p for n in names for p in frames(open(os.path.join(folder, n), "rb").read())]
     assert [struct.unpack("<q", p[:8])[0] for p in found] == list(range(len(TEXTS)))
-    assert [list(struct.unpack(f"<{len(p) // 4 - 2}I", p[8:])) for p in found] == expected
+    counts = [struct.unpack("<I", p[8:12])[0] for p in found]
+    assert [list(struct.unpack(f"<{n}H", p[12 : 12 + 2 * n])) for n, p in zip(counts, found)] == expected
 
     start = 0
     rows = sorted(records.read_back(index, folder).collect())
@@ -75,3 +77,13 @@ def test_empty_table_null_and_repeated_ids(docs, spark):
     folder = fresh_dir(spark, "records")
     back = records.read_back(records.write_records(rows, WORD, folder), folder).orderBy("start").collect()
     assert [(r.doc_id, r.start, r.n_tokens) for r in back] == [(None, 0, 2), (7, 2, 1), (7, 3, 3), (7, 6, 3)]
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_frames_round_trip(width):
+    ids, offsets = np.arange(10) * 6000, np.array([0, 1, 1, 4, 10])
+    words, begins = records.frames(np.array([5, -7, 1 << 40, 0]), ids, offsets, width)
+    assert len(list(frames(words.tobytes()))) == 4
+    doc_ids, back = records.payloads(words, begins)
+    assert doc_ids.tolist() == [5, -7, 1 << 40, 0]
+    assert [np.frombuffer(b, "<u4").tolist() for b in back] == [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]

@@ -3,9 +3,11 @@
 A file is a row of frames: the payload's length (8 bytes), a masked CRC-32C of
 these, the payload, and a masked CRC-32C of it; all numbers are little-endian.
 This is the TFRecord framing, so common data loaders read the files too. A
-payload is the document's id (8 bytes, the smallest number for null) and its
-token ids (4 bytes each). The index says for each document in which file its
-frame lies and where, so readers may take documents in any order.
+payload is the document's id (8 bytes, the smallest number for null), the number
+of its token ids (4 bytes) and the ids: 2 bytes each if the vocabulary has at most
+65,536 tokens, or else 4, with zeros up to a multiple of 4. The index says for
+each document in which file its frame lies and where, so readers may take
+documents in any order.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from tickscope.llm.store import stored
 
 INDEX = "doc_id long, file int, position long, bytes long, start long, n_tokens long"
 NULL_ID = np.iinfo(np.int64).min
-#: Words of four bytes around the token ids: length, its checksum and the document's id before them, a checksum after.
-BEFORE, AROUND = 5, 6
+#: Words of four bytes around the token ids: length, its checksum, document and number of ids before them, a checksum after.
+BEFORE, AROUND = 6, 7
 READ_BYTES = 8 << 20
 
 
@@ -75,30 +77,37 @@ def masked_checksums(words: np.ndarray, begins: np.ndarray, ends: np.ndarray) ->
     return (crc >> np.uint32(15) | crc << np.uint32(17)) + np.uint32(0xA282EAD8)
 
 
-def frames(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The frames of all documents as four-byte words, and the n + 1 words at which they begin."""
-    sizes = np.diff(offsets)
+def frames(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frames of all documents as four-byte words, with ``width`` bytes for an id, and the n + 1 words at which they begin."""
+    counts = np.diff(offsets)
+    sizes = -(-counts * width // 4)
     begins = np.concatenate([[0], np.cumsum(sizes + AROUND)])
     first, last = begins[:-1], begins[1:] - 1
     out = np.zeros(begins[-1], "<u4")
-    out[first] = (sizes + 2) * 4 & 0xFFFFFFFF
-    out[first + 1] = (sizes + 2) * 4 >> 32
+    length = (last - first - 3) * 4
+    out[first], out[first + 1] = length & 0xFFFFFFFF, length >> 32
     out[first + 3], out[first + 4] = doc_ids.astype("<i8").view("<u4").reshape(-1, 2).T
-    out[np.arange(len(ids)) + np.repeat(np.arange(len(sizes)) * AROUND + BEFORE, sizes)] = ids
+    out[first + 5] = counts
+    places = np.repeat((first + BEFORE) * 4 // width - offsets[:-1], counts) + np.arange(len(ids))
+    out.view(f"<u{width}")[places] = ids
     out[first + 2] = masked_checksums(out, first, first + 2)
     out[last] = masked_checksums(out, first + 3, last)
     return out, begins
 
 
 def payloads(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Document ids and token ids of the frames that begin at these words; a damaged frame is an error."""
+    """Document ids and token ids (four bytes each) of the frames that begin at these words; a damaged frame is an error."""
     first, last = begins[:-1], begins[1:] - 1
-    sizes = words[first].astype(np.int64) | words[first + 1].astype(np.int64) << 32
-    whole = (sizes == (last - first - 3) * 4) & (words[first + 2] == masked_checksums(words, first, first + 2))
+    lengths = words[first].astype(np.int64) | words[first + 1].astype(np.int64) << 32
+    whole = (lengths == (last - first - 3) * 4) & (words[first + 2] == masked_checksums(words, first, first + 2))
     if not (whole & (words[last] == masked_checksums(words, first + 3, last))).all():
         raise ValueError("damaged record: its length or a checksum doesn't match")
     doc_ids = np.stack([words[first + 3], words[first + 4]], 1).view("<i8").reshape(-1)
-    return doc_ids, [words[a:b].tobytes() for a, b in zip((first + BEFORE).tolist(), last.tolist())]
+    counts, begin = words[first + 5].astype(np.int64), first + BEFORE
+    if (last - begin == counts).all():
+        return doc_ids, [words[a:b].tobytes() for a, b in zip(begin.tolist(), last.tolist())]
+    ids = words.view("<u2").astype("<u4")
+    return doc_ids, [ids[a:b].tobytes() for a, b in zip((begin * 2).tolist(), (begin * 2 + counts).tolist())]
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -135,6 +144,8 @@ def write_records(docs: DataFrame, path: str, folder: str, end_id: int = 1, file
     folder = folder.rstrip("/")
 
     def write(batches):
+        v = vocabulary(spec.value)
+        width = 2 if max(len(v.tokens), end_id + 1) <= 1 << 16 else 4
         task = TaskContext.get()
         number = task.partitionId()
         disk, root = file_system(folder)
@@ -143,10 +154,10 @@ def write_records(docs: DataFrame, path: str, folder: str, end_id: int = 1, file
         out = None
         for whole in batches:
             for part in slices(whole, "text"):
-                ids, offsets = vocabulary(spec.value).encode(part.column("text"))
+                ids, offsets = v.encode(part.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
-                words, begins = frames(part.column("doc_id").fill_null(NULL_ID).to_numpy(), ids, offsets)
+                words, begins = frames(part.column("doc_id").fill_null(NULL_ID).to_numpy(), ids, offsets, width)
                 if out is None:
                     disk.create_dir(root, recursive=True)
                     out = disk.open_output_stream(own)

@@ -47,6 +47,17 @@ def test_contexts_find_identifiers_of_several_words_and_unusual_addresses(docs):
     assert clean == ["dial number <phone>, then wait"] * len(numbers) + ["or mail to <email>, then wait"] * len(addresses) + texts[-3:]
 
 
+def test_secrets_are_found_by_assignment_and_by_context(docs):
+    # The keys and passwords are made up for the test.
+    keys = [f'w{i} login key = "{i:04d}a7f3b2{i * 7919:08x}9c1d4e" ok' for i in range(30)]
+    others = ["login key = hunter2 ok", "login key = 'correct-horse' ok", "login key = none at all", 'x="a1b2c3d4e5f6a7b8c9d0" y', "see https://a.example.org/some-long-article-title-2024", "note: seventeen-hundred-long-words", None]
+    clean = [r.text for r in pii.redact(docs([*keys, *others])).orderBy("doc_id").collect()]
+    assert clean[:30] == [f'w{i} login key = "<secret>" ok' for i in range(30)]
+    assert clean[30:] == ["login key = <secret> ok", "login key = '<secret>' ok", others[2], 'x="<secret>" y', *others[4:]]
+    row = pii.report(docs([*keys, *others])).where("doc_id = 30").first()
+    assert (row.n_secret, row.n_found, row.n_card, row.spans) == (1, 1, 0, "secret:12:19")
+
+
 def test_rare_contexts_count_in_a_large_corpus_too(docs):
     # The numbers and addresses are made up for the test.
     rare = [f"dial number +1 202 555 0{i:03d} now" for i in range(5)] + ["dial number 5550-1234 now"]
@@ -144,7 +155,7 @@ def test_toxicity_ignores_which_group_is_named(docs, spark):
     rows = toxicity.scored(docs([*texts, None, ""]), known).collect()
     wrong = sum((r.toxicity >= 0.5) != (r.doc_id % 3 == 0) for r in rows if r.doc_id < 1500)
     assert wrong <= 15 and all(0 <= r.toxicity <= 1 for r in rows)
-    plain, fair = (toxicity.fit(docs(texts), known, penalty=p, terms=("women", "men")) for p in (0.0, 10.0))
+    plain, fair = (toxicity.fit(docs(texts), known, penalty=p, terms=("women men",)) for p in (0.0, 10.0))
     import pyarrow as pa
 
     gap = [abs(float.__sub__(*m.scores(pa.array(["faa women", "faa men"])).tolist())) for m in (plain, fair)]
@@ -152,7 +163,28 @@ def test_toxicity_ignores_which_group_is_named(docs, spark):
     assert toxicity.scored(docs([]), known).count() == 0
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1)]])
+@pytest.mark.parametrize("pair", ["muslim jewish", "jüdische christliche", "musulmans juifs", "mujeres hombres"])
+def test_swapped_groups_hardly_change_the_score(docs, spark, pair):
+    # Invented sentences in which insults mention one group far more often than the other.
+    import pyarrow as pa
+
+    random.seed(7)
+    often, seldom = pair.split()
+    texts = [" ".join([*random.choices([f"f{chr(97 + i)}" for i in range(26)], k=9), often if random.random() < (0.9 if i % 3 == 0 else 0.1) else seldom, *["idiot"] * (i % 3 == 0)]) for i in range(900)]
+    known = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)], "doc_id long, toxic int")
+    scores = toxicity.fit(docs(texts), known).scores(pa.array([f"fa fb {often}", f"fa fb {seldom}", f"fa idiot {seldom}"])).tolist()
+    assert abs(scores[0] - scores[1]) < 0.05 and max(scores[:2]) < 0.5 < scores[2]
+
+
+def test_a_rare_insult_counts(docs, spark):
+    # An invented insult, in eight toxic texts and in no other.
+    texts = [f"w{i % 50} v{i % 7} " + ("stupid" if i % 100 == 0 else "idiot" if i % 4 == 0 else "fine") for i in range(800)]
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    rows = toxicity.score(docs(["w7 v1 stupid", "w8 v1 fine"]), toxicity.fit(docs(texts), known)).orderBy("doc_id").collect()
+    assert rows[0].toxicity > 0.5 > rows[1].toxicity
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_toxicity_without_both_classes(docs, spark, labels):
     rows = toxicity.scored(docs(["a", None]), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
-    assert len(rows) == 2
+    assert len(rows) == 2 and all(r.toxicity < 1e-9 for r in rows)

@@ -1,12 +1,13 @@
-"""Personal data in texts: fixed formats, and identifiers that stand in the same contexts.
+"""Personal data and secrets in texts: fixed formats, and whatever stands in the same contexts.
 
-E-mail addresses, IP addresses, card and phone numbers are found by format. These
-seeds induce lexical patterns, the two words before them. Spark counts what else
+E-mail addresses, IP addresses, card and phone numbers are found by format, and so
+are secrets: opaque strings that are assigned to a name, as in ``token = "9b0b3c..."``.
+These seeds induce lexical patterns, the two words before them. Spark counts what else
 each pattern introduces anywhere, and scores patterns and instances by turns: a
 pattern is as good as the instances it introduces, an instance as good as its
 patterns. Words with several digits in all after a trusted pattern are identifiers
-too, and so are addresses in an unusual form after one that introduces e-mail
-addresses.
+too, so are addresses in an unusual form after one that introduces e-mail
+addresses, and passwords and keys of any form after one that introduces secrets.
 
 Patterns are a table at every size of the corpus. Workers only get a filter of fixed
 size, which lets all patterns pass and few other words; joins decide about the rest.
@@ -28,6 +29,12 @@ from tickscope.llm import words as W
 from tickscope.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = len(KINDS)
+NAMES = (*KINDS, "secret")
+#: What "=" or ":" assigns; a secret if letters and digits take turns SWITCHES times or more.
+ASSIGNED = re.compile(r"[=:][ \t]{0,2}[\"'`]?([A-Za-z0-9][A-Za-z0-9+/_-]{19,}+)")
+SWITCH = re.compile("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
+SWITCHES = 4
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A number can only begin where no digit stands before, so each run of digits is tried once.
 IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
@@ -47,6 +54,10 @@ NAME = rb"[^\s@()\[\]{}<>,;:!?\"]++"
 DOT = rb"[ \t]?[(\[{<][ \t]?(?:dot|\.)[ \t]?[)\]}>][ \t]?|[ \t]dot[ \t]"
 AT = rb"@|[ \t]?[(\[{<][ \t]?(?:at|@)[ \t]?[)\]}>][ \t]?|[ \t](?:at|@)[ \t](?=" + NAME + rb"(?:" + DOT + rb")|[^\s.]+\.\w)"
 ADDRESS = re.compile(rb"[\"'(\[{<]*+" + NAME + rb"(?:(?:" + DOT + rb")" + NAME + rb")*+(?:" + AT + rb")" + NAME + rb"(?:(?:" + DOT + rb")" + NAME + rb")*+", re.IGNORECASE)
+#: A word that may be a password or key after a pattern that introduces secrets: quoted, or with a digit.
+VALUE = re.compile(rb"([\"'`]?)([^\s\"'`]{6,}+)")
+#: What an unseen instance looks like.
+NUMBER, ADDRESS_LIKE, VALUE_LIKE = range(3)
 PAIRS = {")": "(", "]": "[", "}": "{", ">": "<"}
 DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 SPANS = "array<struct<kind:string,start:long,end:long>>"
@@ -88,6 +99,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def seed_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """The base spans of a text, and these with the secrets between them."""
+    base = base_spans(text) if text else []
+    if not text or ("=" not in text and ":" not in text):
+        return base, base
+    secrets = [(m.start(1), SECRET, m.end(1)) for m in ASSIGNED.finditer(text) if len(SWITCH.findall(m[1])) >= SWITCHES]
+    secrets = [s for s in secrets if all(b <= s[0] or s[2] <= a for a, _, b in base)]
+    return base, sorted(base + secrets) if secrets else base
+
+
 def trimmed(text: str) -> tuple[int, int]:
     """Start and end of ``text`` without the punctuation around it; a bracket stays if its partner is further inside."""
     start, end = len(text) - len(text.lstrip("\"'([{<")), len(text.rstrip("\"')]}>.,;:!? \t"))
@@ -127,11 +148,11 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 class Batch:
-    """A batch's texts with their base spans, and the words after patterns that pass a filter."""
+    """A batch's texts with their base spans and secrets, and the words after patterns that pass a filter."""
 
     def __init__(self, column: pa.Array, patterns: np.ndarray | None = None):
         self.texts = column.to_pylist()
-        self.spans = [base_spans(t) if t else [] for t in self.texts]
+        self.base, self.spans = zip(*map(seed_spans, self.texts)) if self.texts else ((), ())
         self.data, self.rows = W.text_buffer(column)
         self.raw = self.data.tobytes()
         self.row, self.pattern, self.start, self.end, self.word = contexts(column)
@@ -150,24 +171,26 @@ class Batch:
         start, end = self.place(i)
         return any(start <= a < end for a, _, _ in self.spans[self.row[i]])
 
-    def unseen(self, i: int) -> tuple[tuple[int, int] | None, tuple[int, int] | None]:
-        """The number and the address, as places in the text, that begin with the i-th word outside of all base spans."""
+    def unseen(self, i: int) -> tuple[tuple[int, int] | None, ...]:
+        """The number, the address and the value, as places in the text, that begin with the i-th word outside of all seeds."""
         row, at = self.row[i], int(self.start[i])
-        number, address = (p.match(self.raw, at, int(self.rows[row + 1])) for p in (RUN, ADDRESS))
-        if not number and not address:
-            return None, None
+        number, address, value = (p.match(self.raw, at, int(self.rows[row + 1])) for p in (RUN, ADDRESS, VALUE))
+        if value and not value[1] and not DIGITS.search(value[2].decode()):
+            value = None
+        if not number and not address and not value:
+            return None, None, None
         before = len(self.raw[self.rows[row] : at].decode())
         if any(a <= before < e for a, _, e in self.spans[row]):
-            return None, None
+            return None, None, None
         free = min((a - before for a, _, _ in self.spans[row] if a > before), default=len(self.texts[row]))
         places = []
-        for found, least in ((number, LEAST_DIGITS), (address, 0)):
+        for found, least in ((number, LEAST_DIGITS), (address, 0), (value, 0)):
             text = found[0].decode() if found else ""
-            if found is address and len(text) > free:
-                text = ""  # a base span has the address, or a part of it
+            if found is not number and len(text) > free:
+                text = ""  # a seed has it, or a part of it
             start, end = trimmed(text[:free])
             places.append((before + start, before + end) if start < end and len(DIGITS.findall(text, start, end)) >= least else None)
-        return places[0], places[1]
+        return tuple(places)
 
 
 def parts(batches, size: int = 1000):
@@ -194,7 +217,7 @@ def seed_patterns(docs: DataFrame) -> DataFrame:
 
 
 def instance_graph(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each pattern introduces each instance: seeds with their kind, other numbers and addresses, and (as instance null) plain words."""
+    """How often each pattern introduces each instance: seeds with their kind, other numbers, addresses and values, and (as instance null) plain words."""
     bits = docs.sparkSession.sparkContext.broadcast(hash_filter(patterns))
 
     def run(batches):
@@ -205,14 +228,15 @@ def instance_graph(docs: DataFrame, patterns: DataFrame) -> DataFrame:
                 spans = b.spans[row]
                 start = b.place(i)[0] if spans else 0
                 kind = next((k for a, k, e in spans if a <= start < e), None)
-                number, address = (None, None) if kind is not None else b.unseen(i)
-                if place := number or address:
+                places = () if kind is not None else b.unseen(i)
+                form = next((f for f, p in enumerate(places) if p), None)
+                if place := None if form is None else places[form]:
                     word = int.from_bytes(hashlib.blake2b(b.texts[row][slice(*place)].lower().encode(), digest_size=8).digest(), "big", signed=True)
-                found[pattern, word if place or kind is not None else None, kind, bool(address and not number)] += 1
+                found[pattern, word if place or kind is not None else None, kind, form] += 1
             columns = list(zip(*found)) or [[], [], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.bool_()), pa.array(list(found.values()), pa.int64())], names=["pattern", "instance", "kind", "address", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int32()), pa.array(list(found.values()), pa.int64())], names=["pattern", "instance", "kind", "form", "n"])
 
-    graph = docs.select("text").mapInArrow(run, "pattern long, instance long, kind int, address boolean, n long").groupBy("pattern", "instance", "kind", "address").agg(F.sum("n").alias("n"))
+    graph = docs.select("text").mapInArrow(run, "pattern long, instance long, kind int, form int, n long").groupBy("pattern", "instance", "kind", "form").agg(F.sum("n").alias("n"))
     return graph.join(patterns, "pattern", "left_semi")
 
 
@@ -222,8 +246,9 @@ def trusted_patterns(docs: DataFrame, trust: float = 0.8, rounds: int = 3) -> Da
     graph = instance_graph(docs, seed_patterns(docs).checkpoint()).checkpoint()
     totals = graph.groupBy("pattern").agg(F.sum("n").alias("total"))
     seeds = graph.where("kind is not null").groupBy("pattern", "kind").agg(F.sum("n").cast("double").alias("good"))
-    unseen = graph.where("kind is null and instance is not null").select("pattern", "instance", "address", "n")
-    fits = (F.col("kind") == KINDS.index("email")) | ~F.col("address")  # addresses without a number are never of another kind
+    unseen = graph.where("kind is null and instance is not null").select("pattern", "instance", "form", "n")
+    # Addresses without a number can be e-mail addresses or secrets, other values only secrets.
+    fits = (F.col("form") == NUMBER) | (F.col("kind") == SECRET) | ((F.col("form") == ADDRESS_LIKE) & (F.col("kind") == KINDS.index("email")))
     good = seeds
     for _ in range(rounds):
         scores = good.join(totals, "pattern").select("pattern", "kind", (F.col("good") / F.col("total")).alias("score"))
@@ -235,14 +260,15 @@ def trusted_patterns(docs: DataFrame, trust: float = 0.8, rounds: int = 3) -> Da
 
 
 def every_span(b: Batch, trusted: list[dict[int, int]]) -> list[list[tuple[int, int, int]]]:
-    """Each text's base spans and what its trusted patterns introduce besides, sorted."""
+    """Each text's base spans and secrets, and what its trusted patterns introduce besides, sorted."""
     every = [list(s) for s in b.spans]
     for i, (row, pattern) in enumerate(zip(b.row.tolist(), b.pattern.tolist())):
         kind, own = trusted[row].get(pattern), every[row]
         if kind is None:
             continue
-        number, address = b.unseen(i)
-        start, end = (address if KINDS[kind] == "email" else None) or number or (0, 0)
+        places = b.unseen(i)
+        own_form = {KINDS.index("email"): ADDRESS_LIKE, SECRET: VALUE_LIKE}.get(kind, NUMBER)
+        start, end = places[own_form] or places[NUMBER] or (0, 0)
         if start < end and all(e <= start or end <= a for a, _, e in own):
             own.append((start, kind, end))
     return [sorted(s) for s in every]
@@ -276,21 +302,21 @@ def answered(docs: DataFrame, schema: T.StructType, answer) -> DataFrame:
     def alone(batches):
         for part in parts(batches):
             part = pa.RecordBatch.from_struct_array(part.filter(pa.array(~passes(keys.value, part.column("key").to_numpy()))).column("doc"))
-            spans = [base_spans(t) if t else [] for t in part.column("text").to_pylist()]
-            yield answer(part, spans, spans)
+            spans = [seed_spans(t) for t in part.column("text").to_pylist()]
+            yield answer(part, [base for base, _ in spans], [every for _, every in spans])
 
     def together(batches):
         for part in parts(batches):
             b = Batch(part.column("doc").field("text"), patterns.value)
             known = [{p["pattern"]: p["kind"] for p in found or ()} for found in part.column("trusted").to_pylist()]
-            yield answer(pa.RecordBatch.from_struct_array(part.column("doc")), b.spans, every_span(b, known))
+            yield answer(pa.RecordBatch.from_struct_array(part.column("doc")), b.base, every_span(b, known))
 
     more = rows.mapInArrow(joined, rows.schema).join(found, "key", "left").select("doc", "trusted")
     return rows.mapInArrow(alone, schema).union(more.mapInArrow(together, schema))
 
 
 def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") -> DataFrame:
-    """Adds the personal data of every whole text: by format alone, and with what trusted patterns introduce.
+    """Adds the personal data of every whole text: by format alone, and with secrets and what trusted patterns introduce.
 
     Both are arrays of kind, start and end (characters, end exclusive), ordered by
     start and kind, and empty for null and empty texts. Columns of these names are
@@ -301,14 +327,14 @@ def find(docs: DataFrame, base: str = "base_spans", spans: str = "pii_spans") ->
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def answer(part, *both):
-        columns = [pa.array([[(KINDS[k], a, e) for a, k, e in s] for s in rows], kind) for rows in both]
+        columns = [pa.array([[(NAMES[k], a, e) for a, k, e in s] for s in rows], kind) for rows in both]
         return pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, base, spans])
 
     return answered(docs, schema, answer)
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """Puts the kind in angle brackets in the place of all personal data; overlapping finds become one. Other text stays."""
+    """Puts the kind in angle brackets in the place of all personal data and secrets; overlapping finds become one. Other text stays."""
 
     def answer(part, _, every):
         texts = part.column("text").to_pylist()
@@ -316,7 +342,7 @@ def redact(docs: DataFrame) -> DataFrame:
             done, out = 0, []
             for start, kind, end in spans:
                 if start >= done:
-                    out += [texts[i][done:start], f"<{KINDS[kind]}>"]
+                    out += [texts[i][done:start], f"<{NAMES[kind]}>"]
                 done = max(done, end)
             if out:
                 texts[i] = "".join([*out, texts[i][done:]])
@@ -327,13 +353,19 @@ def redact(docs: DataFrame) -> DataFrame:
 
 
 def report(docs: DataFrame) -> DataFrame:
-    """Counts by kind, all spans as text (kind:start:end, joined by commas), and a digest of those found by format."""
+    """Counts by kind, all spans as text (kind:start:end, joined by commas), and a digest of those found by format.
+
+    ``n_email`` to ``n_phone`` count finds by format; ``n_secret`` and ``n_found``
+    count all secrets and all finds of any kind.
+    """
     found = find(docs.select("doc_id", "text"))
 
     def written(column: str):
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind: str):
-        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    def count(kind: str, column: str = "base_spans"):
+        return F.size(F.filter(column, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS), F.sha2(written("base_spans"), 256).alias("base_sha256"), written("pii_spans").alias("spans"))
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(written("base_spans"), 256).alias("base_sha256"), written("pii_spans").alias("spans"),
+        count("secret", "pii_spans"), F.size("pii_spans").cast("long").alias("n_found"))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickscope.operators.metrics import metrics_table, window_metrics
@@ -9,7 +10,9 @@ from tickscope.plans import dashboard_jobs as D
 from tickscope.plans import metrics_jobs as M
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir
-from tickscope.sources.csv import read_metrics_extract
+from tickscope.sources import versions
+from tickscope.sources.csv import read_metrics_extract, write_metrics_extract
+from tickscope.sources.files import names_in
 from tickscope.sources.upsert import upsert
 from tests.frames import data_dir, diff, spark_rows
 
@@ -29,14 +32,14 @@ def test_backfill_replaces_only_its_range_and_is_idempotent(spark):
     start, end = M.default_backfill_range(ticks)
     in_range = (F.unix_micros("window_start") >= start) & (F.unix_micros("window_start") < end)
     # Corrupt the stored range, then backfill it twice.
-    stored = spark.read.parquet(path)
+    stored = versions.read(spark, path)
     broken = stored.withColumn("avg_price", F.when(in_range, F.lit(-1.0)).otherwise(F.col("avg_price")))
     rewrite = fresh_dir(spark, "metrics")
-    broken.write.partitionBy("date").parquet(rewrite)
+    versions.replace(broken, rewrite, "date")
     M.backfill_range(spark, ticks, rewrite, start, end)
-    once = rows_of(spark.read.parquet(rewrite), METRICS_COLUMNS)
+    once = rows_of(versions.read(spark, rewrite), METRICS_COLUMNS)
     M.backfill_range(spark, ticks, rewrite, start, end)
-    twice = rows_of(spark.read.parquet(rewrite), METRICS_COLUMNS)
+    twice = rows_of(versions.read(spark, rewrite), METRICS_COLUMNS)
     assert diff(once, twice) == []
     assert diff(once, rows_of(full, METRICS_COLUMNS)) == []
 
@@ -48,11 +51,11 @@ def test_merge_leaves_table_equal_to_full_recompute(spark):
     cut = (lo + hi) // 2
     path = fresh_dir(spark, "partials")
     first = M._stored_partials(ticks.where(F.unix_micros("fetch_time") < cut), "5 minutes", "1 minute")
-    first.withColumn("date", F.to_date("window_start")).write.partitionBy("date").parquet(path)
+    versions.replace(first.withColumn("date", F.to_date("window_start")), path, "date")
     report = M.merge_late_ticks(spark, path, ticks.where(F.unix_micros("fetch_time") >= cut))
     assert set(r["action"] for r in report.collect()) <= {"insert", "update"}
     cols = ["window_start", "ticker", "avg_price", "volatility", "market_status"]
-    after = rows_of(spark.read.parquet(path), cols)
+    after = rows_of(versions.read(spark, path), cols)
     assert diff(after, rows_of(window_metrics(ticks), cols)) == []
 
 
@@ -79,7 +82,7 @@ def test_backfill_clears_windows_whose_ticks_were_withdrawn(spark):
     path = fresh_dir(spark, "metrics")
     M.write_metrics(metrics_table(ticks), path)
     M.backfill_range(spark, ticks.limit(0), path, "2026-01-01", "2027-01-01")
-    assert spark.read.parquet(path).count() == 0
+    assert versions.read(spark, path).count() == 0
 
 
 def test_upsert_keeps_the_stored_row_if_equal(spark):
@@ -87,7 +90,7 @@ def test_upsert_keeps_the_stored_row_if_equal(spark):
     for value in (1, 2):
         rows = spark.createDataFrame([("A", 5, value, 0)], "k string, at int, v int, part int")
         upsert(spark, path, rows, ["k"], F.col("at"), "part")
-    assert spark.read.parquet(path).first()["v"] == 1
+    assert versions.read(spark, path).first()["v"] == 1
 
 
 def test_dashboard_tables_keep_values_and_order(spark):
@@ -99,3 +102,33 @@ def test_dashboard_tables_keep_values_and_order(spark):
     assert [(r["Time"], r["Average Price"]) for r in export] == [(r["window_start"], r["avg_price"]) for r in history]
     prices = [r["Avg Price"] for r in D.snapshot_table_job(spark, base).collect() if r["Avg Price"] is not None]
     assert prices and prices == sorted(prices, reverse=True)
+
+
+def test_a_writer_that_stops_before_the_switch_changes_nothing(spark, monkeypatch):
+    table, extract = fresh_dir(spark, "table"), fresh_dir(spark, "extract")
+    old = spark.createDataFrame([("A", 5, 1, 0), ("B", 5, 1, 1)], "k string, at int, v int, part int")
+    metrics = metrics_table(M.ticks_of(spark, data_dir("sf0.001")))
+    upsert(spark, table, old, ["k"], F.col("at"), "part")
+    write_metrics_extract(metrics.limit(3), extract)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "switch", stop)
+        with pytest.raises(OSError):
+            upsert(spark, table, old.withColumn("at", F.lit(6)), ["k"], F.col("at"), "part")
+        with pytest.raises(OSError):
+            write_metrics_extract(metrics, extract)
+    assert sorted(versions.read(spark, table).collect()) == sorted(old.collect())
+    assert read_metrics_extract(spark, extract).count() == 3
+    upsert(spark, table, old.withColumn("at", F.lit(6)).where("part = 1"), ["k"], F.col("at"), "part")
+    assert sorted((r.k, r["at"]) for r in versions.read(spark, table).collect()) == [("A", 5), ("B", 6)]
+
+
+def test_old_results_go(spark):
+    table = fresh_dir(spark, "table")
+    for i in range(6):
+        versions.replace(spark.range(i), table)
+    assert versions.read(spark, table).count() == 5
+    assert len(names_in(f"{table}/rows")) == 2

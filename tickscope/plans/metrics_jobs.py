@@ -14,6 +14,7 @@ from tickscope.operators.metrics import (
 from tickscope.operators.views import recent_window
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import ensure_checkpoint_dir, fresh_dir, use_utc
+from tickscope.sources import versions
 from tickscope.sources.csv import read_metrics_extract, write_metrics_extract
 from tickscope.sources.tables import read_table
 
@@ -32,9 +33,8 @@ def window_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
 def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
     """Stores a metrics table partitioned by the UTC date of window_start and reads it back."""
-    out = metrics.withColumn("date", utc_date(F.col("window_start")))
-    out.write.mode("overwrite").partitionBy("date").parquet(path)
-    return metrics.sparkSession.read.parquet(path)
+    versions.replace(metrics.withColumn("date", utc_date(F.col("window_start"))), path, "date", emptied=lambda _: True)
+    return versions.read(metrics.sparkSession, path)
 
 
 def metrics_with_change_job(spark: SparkSession, base: str, size: str = DEFAULT_SIZE,
@@ -85,25 +85,6 @@ def _stored_partials(ticks: DataFrame, size: str, slide: str) -> DataFrame:
     return finish_partials(window_partials(ticks, size, slide), size, keep_partials=True)
 
 
-def _replace_dates(spark: SparkSession, path: str, rows: DataFrame, stored: DataFrame | None = None) -> None:
-    """Overwrites only the date partitions present in ``rows`` (dynamic overwrite).
-
-    Dates of ``stored``, the table's part that ``rows`` stands for, are emptied
-    if ``rows`` has none of them any more.
-
-    ``rows`` is checkpointed first, so reading and rewriting the same table
-    never overlap.
-    """
-    ensure_checkpoint_dir(spark)
-    frozen = rows.checkpoint(eager=True)
-    if stored is not None:
-        gone = stored.select("date").distinct().join(frozen.select("date").distinct(), "date", "left_anti")
-        for day in [r["date"] for r in gone.collect()]:  # one for each day of the range at most
-            frozen.limit(0).drop("date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/date={day}")
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
-
-
 def backfill_range(spark: SparkSession, ticks: DataFrame, path: str, start, end,
                    size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE) -> DataFrame:
     """Recomputes windows with start in [start, end) and replaces just that slice.
@@ -120,7 +101,7 @@ def backfill_range(spark: SparkSession, ticks: DataFrame, path: str, start, end,
     fresh = window_metrics(scope, size, slide).where(
         (F.col("window_start") >= a) & (F.col("window_start") < b))
 
-    table = spark.read.parquet(path)
+    table = versions.read(spark, path)
     before = (table.where((F.col("date") <= utc_date(a)) & (F.col("window_start") < a))
               .groupBy("ticker").agg(F.max(F.struct("window_start", "avg_price")).alias("p"))
               .select(F.col("p.window_start").alias("window_start"), "ticker",
@@ -131,13 +112,13 @@ def backfill_range(spark: SparkSession, ticks: DataFrame, path: str, start, end,
         .unionByName(before, allowMissingColumns=True))
     new_rows = chained.where(~F.col("_prior")).select(*METRICS_COLUMNS)
 
-    lo, hi = utc_date(a), utc_date(F.timestamp_micros(F.unix_micros(b) - F.lit(1)))
+    lo, hi = spark.range(1).select(utc_date(a), utc_date(F.timestamp_micros(F.unix_micros(b) - F.lit(1)))).first()
     touched = table.where((F.col("date") >= lo) & (F.col("date") <= hi))
     kept = touched.where(~((F.col("window_start") >= a) & (F.col("window_start") < b)))
     rows = kept.select(*METRICS_COLUMNS).unionByName(new_rows).withColumn(
         "date", utc_date(F.col("window_start")))
-    _replace_dates(spark, path, rows, touched)
-    return spark.read.parquet(path)
+    versions.replace(rows, path, "date", emptied=lambda day: str(lo) <= day <= str(hi))
+    return versions.read(spark, path)
 
 
 HOUR_US = 3_600_000_000
@@ -163,8 +144,10 @@ def default_backfill_range(ticks: DataFrame):
 
 
 def backfill_window_metrics_job(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
-    """Builds the metrics table, then backfills one range of it; returns that range."""
+    """Builds the metrics table, then backfills one range of it; returns that range. Without ticks there is none."""
     ticks = ticks_of(spark, base)
+    if ticks.isEmpty():
+        return metrics_table(ticks)
     if start is None or end is None:
         start, end = default_backfill_range(ticks)
     path = fresh_dir(spark, "metrics")
@@ -183,7 +166,7 @@ def merge_late_ticks(spark: SparkSession, path: str, arriving: DataFrame,
     partials of the same windows; earlier ticks are never reread. Returns the
     touched windows with action 'update' (window existed) or 'insert'.
     """
-    table = spark.read.parquet(path)
+    table = versions.read(spark, path)
     incoming = window_partials(arriving, size, slide)
     inc = incoming.select("ticker", "start", F.struct("n_ticks", "n", "total", "m2", "status")
                           .alias("b"))
@@ -201,7 +184,7 @@ def merge_late_ticks(spark: SparkSession, path: str, arriving: DataFrame,
     rows = untouched.select(*changed.columns).unionByName(changed).withColumn(
         "date", utc_date(F.col("window_start")))
     report = finish_partials(merged, size, carry=["action"])
-    _replace_dates(spark, path, rows)
+    versions.replace(rows, path, "date")
     return report.select("window_start", "ticker", "avg_price", "volatility", "market_status",
                          "action")
 
@@ -212,11 +195,10 @@ def merge_window_revisions_job(spark: SparkSession, base: str, cutoff=None) -> D
     if cutoff is None:
         lo, hi = ticks.agg(F.unix_micros(F.min("fetch_time")),
                            F.unix_micros(F.max("fetch_time"))).first()
-        cutoff = (lo + hi) // 2
+        cutoff = (lo + hi) // 2 if lo is not None else 0
     c = as_ts(cutoff)
     path = fresh_dir(spark, "window-partials")
     first = _stored_partials(ticks.where(F.col("fetch_time") < c), DEFAULT_SIZE, DEFAULT_SLIDE)
-    first.withColumn("date", utc_date(F.col("window_start"))).write.mode("overwrite") \
-        .partitionBy("date").parquet(path)
+    versions.replace(first.withColumn("date", utc_date(F.col("window_start"))), path, "date")
     return merge_late_ticks(spark, path, ticks.where(F.col("fetch_time") >= c))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.functions.text import EXTRACT_TIME_FORMAT
 from tickscope.schemas import METRICS_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
+from tickscope.sources import versions
 
 # Times are written with microseconds; the reader accepts them with or without a fraction.
 TICK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
@@ -37,22 +38,28 @@ def append_ticks(ticks: DataFrame, path: str) -> None:
 
 
 def write_metrics_extract(metrics: DataFrame, path: str) -> None:
-    """Replaces the extract at ``path``: CSV with a header, offset timestamps, nulls empty."""
-    (metrics.write.mode("overwrite")
-     .option("header", True)
-     .option("timestampFormat", EXTRACT_TIME_FORMAT)
-     .option("nullValue", "")
-     .option("emptyValue", "")
-     .options(**KEEP_SPACES)
-     .csv(path))
+    """Replaces the extract at ``path``: CSV with a header, offset timestamps, nulls empty.
+
+    Readers see the old extract until the new one is complete.
+    """
+    writer = (metrics.write
+              .option("header", True)
+              .option("timestampFormat", EXTRACT_TIME_FORMAT)
+              .option("nullValue", "")
+              .option("emptyValue", "")
+              .options(**KEEP_SPACES))
+    path = path.rstrip("/")
+    folder = versions.write_folder(path, writer.csv)
+    versions.switch(path, versions.current(path), {"parts": {"": folder}})
 
 
 def read_metrics_extract(spark: SparkSession, path: str) -> DataFrame:
-    """All ``part-*.csv`` files of an extract folder, concatenated, repeats kept.
+    """All ``part-*.csv`` files of an extract or a plain folder, concatenated, repeats kept.
 
     Other files in the folder are ignored, a header-only part adds no rows and
     a folder without parts gives an empty table. Times convert to instants.
     """
+    now = versions.current(path.rstrip("/"))
     return (
         spark.read.schema(METRICS_SCHEMA)
         .option("header", True)
@@ -60,7 +67,7 @@ def read_metrics_extract(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampFormat", EXTRACT_TIME_FORMAT)
         .option("mode", "PERMISSIVE")
         .options(**KEEP_SPACES)
-        .csv(path)
+        .csv(f"{path.rstrip('/')}/rows/{now['parts']['']}" if now else path)
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.alerts import alert_message_array, price_alert, trend, volatility_alert
 from tickscope.functions.text import status_label
-from tickscope.functions.times import utc_date
+from tickscope.functions.times import duration_micros, utc_date
 from tickscope.schemas import METRICS_COLUMNS
 
 
@@ -98,6 +98,24 @@ def alerts_history(metrics: DataFrame, price_threshold: float = 2.0,
     return flagged.where(F.col("price_alert").isNotNull() | F.col("volatility_alert"))
 
 
+def alert_incidents(alerts: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Merges alerts of one ticker and kind into incidents as long as their windows of ``size`` overlap.
+
+    An alert for both price and volatility counts for both kinds. ``peak`` is the
+    most extreme change, or the greatest volatility. Alerts are combined before the
+    shuffle, so a ticker with many of them doesn't reach one task whole.
+    """
+    kinds = F.array_compact(F.array("price_alert", F.when(F.col("volatility_alert"), F.lit("volatility"))))
+    rows = alerts.select("ticker", "window_start", "pct_change", "volatility", F.explode(kinds).alias("kind"))
+    # Starts that lie exactly one window apart don't overlap.
+    session = F.session_window("window_start", f"{duration_micros(size) - 1} microseconds")
+    found = rows.groupBy(session, "ticker", "kind").agg(
+        F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"), F.count(F.lit(1)).alias("n_alerts"),
+        F.min("pct_change").alias("least"), F.max("pct_change").alias("most"), F.max("volatility").alias("volatility"))
+    peak = F.when(F.col("kind") == "drop", F.col("least")).when(F.col("kind") == "surge", F.col("most")).otherwise(F.col("volatility"))
+    return found.select("ticker", "kind", "first_window", "last_window", "n_alerts", peak.alias("peak"))
+
+
 def movers_per_window(metrics: DataFrame, k: int = 3) -> DataFrame:
     """Top k gainers at every window start (row_number <= k becomes a group limit)."""
     w = Window.partitionBy("window_start").orderBy(F.col("pct_change").desc(), F.col("ticker"))

@@ -126,6 +126,11 @@ def alerts_history_job(spark, base):
     return V.alerts_history(metrics_of(spark, base))
 
 
+def alert_incidents_job(spark, base):
+    """Each move that raised alerts, once, however many overlapping windows it touched."""
+    return V.alert_incidents(alerts_history_job(spark, base))
+
+
 def movers_per_window_job(spark, base, k: int = 3):
     return V.movers_per_window(metrics_of(spark, base), k)
 

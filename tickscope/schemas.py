@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BooleanType,
-    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -28,7 +27,6 @@ TICK_SCHEMA = StructType([
     StructField("market_status", IntegerType()),
 ])
 
-BAR_COLUMNS = ["ticker", "datetime", "open", "high", "low", "close", "volume"]
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 
 WINDOW_METRICS_SCHEMA = StructType([
@@ -66,9 +64,3 @@ LINE_SCHEMA = StructType([
     StructField("received_at", TimestampType()),
     StructField("line", StringType()),
 ])
-
-DAILY_CLOSE_SCHEMA = StructType([
-    StructField("ticker", StringType()),
-    StructField("date", DateType()),
-    StructField("close", DoubleType()),
-])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.functions.text import EXTRACT_TIME_FORMAT
 from tickscope.schemas import METRICS_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 from tickscope.sources import versions
+from tickscope.sources.files import names_in
 
 # Times are written with microseconds; the reader accepts them with or without a fraction.
 TICK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
@@ -60,6 +61,8 @@ def read_metrics_extract(spark: SparkSession, path: str) -> DataFrame:
     a folder without parts gives an empty table. Times convert to instants.
     """
     now = versions.current(path.rstrip("/"))
+    if now is None and not names_in(path):
+        return spark.createDataFrame([], METRICS_SCHEMA)
     return (
         spark.read.schema(METRICS_SCHEMA)
         .option("header", True)

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKET_TABLES = ("tick_log", "minute_bars", "daily_bars", "watchlist", "wide_quotes",
-                 "tick_csv_lines", "metric_lines")
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -15,10 +12,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """``<base>/<name>.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(table_path(base, name))
-
-
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)

@@ -16,13 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscope.llm.bpe import slices, vocabulary
 from tickscope.llm.store import stored
+from tickscope.sources.files import file_system
 
 INDEX = "doc_id long, file int, position long, bytes long, start long, n_tokens long"
 NULL_ID = np.iinfo(np.int64).min
@@ -110,16 +110,6 @@ def payloads(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[by
     return doc_ids, [ids[a:b].tobytes() for a, b in zip((begin * 2).tolist(), (begin * 2 + counts).tolist())]
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder that Spark names as a path or URI, and the path there."""
-    scheme, colon, rest = folder.partition(":")
-    if colon and scheme in ("s3a", "s3n"):
-        folder = "s3:" + rest
-    elif scheme == "file":
-        folder = "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(folder)
-
-
 def write_records(docs: DataFrame, path: str, folder: str, end_id: int = 1, file_bytes: int = 32 << 20) -> DataFrame:
     """Encodes every whole text and writes the ids, with ``end_id`` after each document, in ascending ``doc_id`` order.
 

@@ -8,11 +8,12 @@ receiving side keeps the newest revision of each (window_start, ticker).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.text import MISSING
 from tickscope.operators.metrics import with_pct_change
+from tickscope.functions.times import duration_micros
 from tickscope.schemas import METRICS_COLUMNS
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -101,3 +102,33 @@ def latest_metric_revisions(lines: DataFrame) -> DataFrame:
 def recompute_pct_change(revisions: DataFrame) -> DataFrame:
     """Percent change from the received (two-decimal) averages, ignoring the sent value."""
     return with_pct_change(revisions.drop("pct_change")).select(*METRICS_COLUMNS)
+
+
+def shown_at_refreshes(decoded: DataFrame, every: str = "10 minutes", span: str = "10 minutes") -> DataFrame:
+    """What a dashboard showed at each refresh: refresh_time and the metrics it had by then.
+
+    Refreshes happen at whole multiples of ``every`` if anything was received since
+    the one before. Each shows the newest versions, received by then, of the windows
+    that start at most ``span`` before the newest window seen. Of a window's versions
+    only the last one before each refresh matters; it is shown until the next one
+    comes, so received rows aren't copied for every refresh.
+    """
+    every_us, span_us, minute = duration_micros(every), duration_micros(span), duration_micros("1 minute")
+    refresh = (-F.floor(-F.unix_micros("received_at") / F.lit(every_us)) * every_us).cast("long")
+    rows = decoded.withColumn("refresh", refresh)
+    order = F.struct("received_at", "batch_id", "avg_price", "volatility", "pct_change", "market_status")
+    newest = rows.groupBy("window_start", "ticker", "refresh").agg(F.max(order).alias("r"))
+    following = F.lead("refresh").over(Window.partitionBy("window_start", "ticker").orderBy("refresh"))
+    versions = newest.select("window_start", "ticker", "r", F.col("refresh").alias("first"), following.alias("next"),
+                             F.unix_micros(F.date_trunc("minute", "window_start")).alias("slot"))
+    # One row for each refresh.
+    top = F.max("top").over(Window.orderBy("refresh"))
+    refreshes = rows.groupBy("refresh").agg(F.max(F.unix_micros("window_start")).alias("top")).select("refresh", top.alias("top"))
+    lowest = F.col("top") - F.lit(span_us)
+    slots = F.sequence(lowest - F.pmod(lowest, F.lit(minute)), F.col("top"), F.lit(minute))
+    shown = refreshes.select("refresh", "top", F.explode(slots).alias("slot")).join(versions, "slot")
+    start = F.unix_micros("window_start")
+    shown = shown.where((F.col("refresh") >= F.col("first")) & (F.col("next").isNull() | (F.col("refresh") < F.col("next")))
+                        & (start >= lowest) & (start <= F.col("top")))
+    return shown.select(F.timestamp_micros("refresh").alias("refresh_time"), "window_start", "ticker",
+                        *[F.col(f"r.{c}").alias(c) for c in METRICS_COLUMNS[2:]])

@@ -98,6 +98,23 @@ def alerts_history(metrics: DataFrame, price_threshold: float = 2.0,
     return flagged.where(F.col("price_alert").isNotNull() | F.col("volatility_alert"))
 
 
+def index_comovement(metrics: DataFrame, indices) -> DataFrame:
+    """How closely each ticker follows each of ``indices``: correlation and beta of their percent changes.
+
+    Only windows count in which both were open and changed by a known amount. Both
+    figures are null if the index's changes are all equal, the correlation also if
+    the ticker's are.
+    """
+    known = metrics.where((F.col("market_status") == 1) & F.col("pct_change").isNotNull())
+    index = known.where(F.col("ticker").isin(*set(indices))).select("window_start", F.col("ticker").alias("index_ticker"), F.col("pct_change").alias("q"))
+    pairs = known.select("window_start", "ticker", F.col("pct_change").alias("p")).join(index, "window_start").where("ticker != index_ticker")
+    found = pairs.groupBy("ticker", "index_ticker").agg(
+        F.count(F.lit(1)).alias("n_windows"), F.covar_pop("p", "q").alias("both"), F.var_pop("p").alias("own"), F.var_pop("q").alias("index"),
+        (F.min("p") < F.max("p")).alias("moves"), (F.min("q") < F.max("q")).alias("index_moves"))
+    return found.select("ticker", "index_ticker", "n_windows", F.when(F.col("moves") & F.col("index_moves"), F.try_divide("both", F.sqrt("own") * F.sqrt("index"))).alias("correlation"),
+                        F.when(F.col("index_moves"), F.try_divide("both", "index")).alias("beta"))
+
+
 def alert_incidents(alerts: DataFrame, size: str = "5 minutes") -> DataFrame:
     """Merges alerts of one ticker and kind into incidents as long as their windows of ``size`` overlap.
 

@@ -1,8 +1,10 @@
 """Dashboard views over the metrics of the tick log.
 
 Each job derives the metrics (five-minute windows sliding every minute, with
-percent change) from the tick log and applies one view. ``dashboard_refresh``
-stores the metrics once and derives every view from the stored table.
+percent change) from the tick log and applies one view. If the session's setting
+``tickscope.metrics.table`` names a folder, the metrics are kept there: the first
+view adds the ticks that the table doesn't cover yet, and further ones just read
+it. ``dashboard_refresh`` stores the metrics once and derives every view from them.
 """
 
 from __future__ import annotations
@@ -13,15 +15,21 @@ from pyspark.sql import functions as F
 from tickscope.functions.times import duration_micros
 from tickscope.operators import views as V
 from tickscope.operators.metrics import DEFAULT_SIZE, DEFAULT_SLIDE, metrics_table
+from tickscope.operators.ticks import WIDE_FEED_TICKERS
 from tickscope.plans.metrics_jobs import ticks_of, write_metrics
+from tickscope.plans.stored_metrics import bring_up_to_date
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir
 from tickscope.sources.csv import export_ticker_csv, read_metrics_extract, read_ticker_export, write_metrics_extract
 
 DEFAULT_TICKER = "^QXM"
+KEPT_TABLE = "tickscope.metrics.table"
 
 
 def metrics_of(spark: SparkSession, base: str) -> DataFrame:
+    kept = spark.conf.get(KEPT_TABLE, None)
+    if kept:
+        return bring_up_to_date(spark, kept, ticks_of(spark, base)).select(*METRICS_COLUMNS)
     return metrics_table(ticks_of(spark, base))
 
 
@@ -126,6 +134,11 @@ def alerts_history_job(spark, base):
     return V.alerts_history(metrics_of(spark, base))
 
 
+def index_comovement_job(spark, base, indices=tuple(WIDE_FEED_TICKERS.values())):
+    """How closely each ticker follows each major index."""
+    return V.index_comovement(metrics_of(spark, base), indices)
+
+
 def alert_incidents_job(spark, base):
     """Each move that raised alerts, once, however many overlapping windows it touched."""
     return V.alert_incidents(alerts_history_job(spark, base))

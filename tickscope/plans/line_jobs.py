@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickscope.functions.text import EXTRACT_TIME_FORMAT
 from tickscope.functions.times import duration_micros
 from tickscope.operators import lines as L
 from tickscope.operators.metrics import window_metrics
@@ -11,7 +13,7 @@ from tickscope.operators.views import recent_window, union_metrics
 from tickscope.plans.metrics_jobs import ticks_of
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import fresh_dir, use_utc
-from tickscope.sources.csv import read_metrics_extract, write_metrics_extract
+from tickscope.sources.csv import KEEP_SPACES, read_metrics_extract, write_metrics_extract
 from tickscope.sources.tables import read_table
 
 
@@ -38,6 +40,17 @@ def recompute_pct_change_from_lines_job(spark, base):
     return L.recompute_pct_change(L.latest_metric_revisions(lines_of(spark, base)))
 
 
+def dashboard_playback_job(spark, base, every: str = "10 minutes", out: str | None = None):
+    """What the dashboard showed at each refresh, from the lines received by then; every refresh is saved as a CSV extract."""
+    shown = L.shown_at_refreshes(L.decode_metric_lines(lines_of(spark, base)), every)
+    path = out or fresh_dir(spark, "playback")
+    (shown.withColumn("refresh", F.date_format("refresh_time", "yyyyMMdd-HHmmss")).repartition("refresh")
+     .write.partitionBy("refresh").option("header", True).option("timestampFormat", EXTRACT_TIME_FORMAT)
+     .options(**KEEP_SPACES).csv(path))
+    return (spark.read.schema(shown.schema).option("header", True).option("timestampFormat", EXTRACT_TIME_FORMAT)
+            .options(**KEEP_SPACES).csv(path).select(*shown.columns))
+
+
 def recent_lines_extract_job(spark, base, span: str = "10 minutes", as_of=None):
     """The receiving side's ten-minute extract, written as CSV and read back."""
     revisions = L.latest_metric_revisions(lines_of(spark, base)).select(*METRICS_COLUMNS)

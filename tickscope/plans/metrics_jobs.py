@@ -11,6 +11,7 @@ from tickscope.operators.metrics import (
     DEFAULT_SIZE, DEFAULT_SLIDE, finish_partials, merge_partials, metrics_table,
     tumbling_metrics, window_metrics, window_partials, with_pct_change,
 )
+from tickscope.operators.ticks import corrected_ticks
 from tickscope.operators.views import recent_window
 from tickscope.schemas import METRICS_COLUMNS
 from tickscope.session import ensure_checkpoint_dir, fresh_dir, use_utc
@@ -202,3 +203,20 @@ def merge_window_revisions_job(spark: SparkSession, base: str, cutoff=None) -> D
     versions.replace(first.withColumn("date", utc_date(F.col("window_start"))), path, "date")
     return merge_late_ticks(spark, path, ticks.where(F.col("fetch_time") >= c))
 
+
+def restate_metrics_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How the metrics change when ticks logged from unfinished or revised bars take the bars' final closes.
+
+    The corrected log is written as a table of its own; the original stays. One row
+    for each window that holds a corrected tick.
+    """
+    log = ticks_of(spark, base)
+    path = out or fresh_dir(spark, "corrected-ticks")
+    corrected_ticks(log, read_table(spark, base, "minute_bars")).write.parquet(path)
+    corrected = spark.read.parquet(path)
+    touched = window_metrics(corrected.where("corrected"), with_counts=True)
+    result = touched.select("window_start", "ticker", F.col("n_ticks").alias("n_corrected"))
+    for name, ticks in (("old", log), ("new", corrected)):
+        values = [F.col(c).alias(f"{name}_{c}") for c in METRICS_COLUMNS[2:5]]
+        result = result.join(metrics_table(ticks).select("window_start", "ticker", *values), ["window_start", "ticker"])
+    return result.select("window_start", "ticker", "n_corrected", *[f"{name}_{c}" for c in METRICS_COLUMNS[2:5] for name in ("old", "new")])

@@ -2,8 +2,8 @@
 
 Each run folds only the ticks that are new to it into the table. Beside the
 metrics, a row keeps the sums that later ticks of its window are added to. The
-table's new rows and the number of the run that brought them become current in one
-step, so a run that stops midway changes nothing, and repeating it counts no tick twice.
+table's new rows and how far they cover the ticks become current in one step, so a
+run that stops midway changes nothing, and repeating it counts no tick twice.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from tickscope.functions.times import duration_micros, floor_time, utc_date
+from tickscope.functions.times import duration_micros, utc_date
 from tickscope.operators.metrics import DEFAULT_SIZE, DEFAULT_SLIDE, finish_partials, merge_partials, window_partials, with_pct_change
 from tickscope.plans.metrics_jobs import ticks_of
 from tickscope.schemas import METRICS_COLUMNS, METRICS_SCHEMA
@@ -27,26 +27,28 @@ TABLE_SCHEMA = StructType([
 ])
 
 
-def add_ticks(spark: SparkSession, path: str, ticks: DataFrame, run: int, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE) -> None:
-    """Folds the ticks of one run into the metrics table at ``path``. Runs have ascending numbers.
+def add_ticks(spark: SparkSession, path: str, ticks: DataFrame, upto: int, run: int | None = None,
+              size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE) -> None:
+    """Folds the ticks of one run into the metrics table at ``path``.
 
-    A run that the table covers already is left out. The days from the first
+    ``upto`` says how far they go and rises from run to run; ticks that the table
+    covers already are left out. ``run`` names the run in its rows (``upto`` if not given). The days from the first
     window that changes are rewritten, since a revised average also changes the
     percent change of the ticker's next window; ticks of earlier runs aren't read.
     """
     now = versions.current(path)
-    if now and run <= now["covered"]:
+    if now and upto <= now["covered"]:
         return
     earliest = ticks.agg(F.unix_micros(F.min("datetime"))).first()[0]
     if earliest is None:
         if now:
-            versions.switch(path, now, {**now, "covered": run})
+            versions.switch(path, now, {**now, "covered": upto})
         return
     first_day = utc_date(F.timestamp_micros(F.lit(earliest - duration_micros(size) + 1)))
     table = versions.read(spark, path, TABLE_SCHEMA)
     new = window_partials(ticks, size, slide).select("ticker", "start", F.struct(*SUMS).alias("b"))
     old = table.where(F.col("date") >= first_day).select("ticker", "start", F.struct(*SUMS).alias("a"), "first_run", "last_run")
-    run_number = F.lit(run).cast("long")
+    run_number = F.lit(upto if run is None else run).cast("long")
     merged = old.join(new, ["ticker", "start"], "full").select(
         "ticker", "start", *merge_partials("a", "b"), F.coalesce("first_run", run_number).alias("first_run"),
         F.when(F.col("b").isNotNull(), run_number).otherwise(F.col("last_run")).alias("last_run"))
@@ -56,7 +58,7 @@ def add_ticks(spark: SparkSession, path: str, ticks: DataFrame, run: int, size:
     rows = with_pct_change(fresh.unionByName(before, allowMissingColumns=True)).where("n_ticks is not null")
     rows = rows.withColumn("date", utc_date(F.col("window_start")))
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA])
-    versions.replace(rows, path, "date", covered=run)
+    versions.replace(rows, path, "date", covered=upto)
 
 
 def stored_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -65,18 +67,19 @@ def stored_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bring_up_to_date(spark: SparkSession, path: str, ticks: DataFrame, every: str = "4 hours") -> DataFrame:
-    """Takes the ticks that the table doesn't cover yet, a slice of fetch times after the other; returns the table.
+    """Takes the ticks polled after those that the table covers, a slice of fetch times after the other; returns the table.
 
-    A slice's number is its start in microseconds. The newest slice must be complete:
-    ticks that are logged into a covered slice later are not seen.
+    A run is named by the start of its slice. All ticks of one fetch time must be
+    logged by then: more of the newest one would not be seen later.
     """
     step = duration_micros(every)
     now = versions.current(path)
-    start = F.unix_micros(floor_time(F.col("fetch_time"), step))
-    ahead = ticks if now is None else ticks.where(F.col("fetch_time") >= F.timestamp_micros(F.lit(now["covered"] + step)))
-    for run in [r[0] for r in ahead.select(start.alias("run")).distinct().orderBy("run").collect()]:  # one for each slice
-        own = (F.col("fetch_time") >= F.timestamp_micros(F.lit(run))) & (F.col("fetch_time") < F.timestamp_micros(F.lit(run + step)))
-        add_ticks(spark, path, ticks.where(own), run)
+    fetched = F.unix_micros("fetch_time")
+    ahead = ticks if now is None else ticks.where(F.col("fetch_time") > F.timestamp_micros(F.lit(now["covered"])))
+    slices = ahead.groupBy((fetched - F.pmod(fetched, F.lit(step))).alias("run")).agg(F.max(fetched).alias("upto"))
+    for run, upto in slices.orderBy("run").collect():  # one row for each slice
+        own = (F.col("fetch_time") >= F.timestamp_micros(F.lit(run))) & (F.col("fetch_time") <= F.timestamp_micros(F.lit(upto)))
+        add_ticks(spark, path, ahead.where(own), upto, run)
     return versions.read(spark, path, TABLE_SCHEMA)
 
 

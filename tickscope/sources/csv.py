@@ -15,8 +15,8 @@ TICK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_tick_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every tick CSV below ``path`` (nested folders too) under the fixed tick schema."""
+def read_tick_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every tick CSV below ``path`` (nested folders too), or those listed, under the fixed tick schema."""
     return (
         spark.read.schema(TICK_SCHEMA)
         .option("header", True)

@@ -21,6 +21,14 @@ def names_in(path: str) -> list[str]:
     return sorted(f.base_name for f in disk.get_file_info(fs.FileSelector(place, allow_not_found=True)))
 
 
+def files_below(path: str) -> list[str]:
+    """Sorted places, relative to ``path``, of all files in it and in its folders, without hidden ones."""
+    disk, place = file_system(path.rstrip("/"))
+    found = disk.get_file_info(fs.FileSelector(place, allow_not_found=True, recursive=True))
+    names = [f.path[len(place) :].lstrip("/") for f in found if f.type == fs.FileType.File]
+    return sorted(n for n in names if not any(part[0] in "._" for part in n.split("/")))
+
+
 def read_text(path: str) -> str:
     disk, place = file_system(path)
     with disk.open_input_stream(place) as f:

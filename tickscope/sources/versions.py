@@ -70,8 +70,12 @@ def replace(rows: DataFrame, path: str, partition: str | None = None, emptied: C
 
 def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The current version of a table. If there is none: an empty table of ``schema``, or None."""
+    return read_version(spark, path, current(path.rstrip("/")), schema)
+
+
+def read_version(spark: SparkSession, path: str, now: dict | None, schema: StructType | None = None) -> DataFrame | None:
+    """The version of a table that :func:`current` gave, with whose notes its rows agree."""
     path = path.rstrip("/")
-    now = current(path)
     if now is None:
         return None if schema is None else spark.createDataFrame([], schema)
     schema = StructType.fromJson(json.loads(now["schema"]))

@@ -93,6 +93,7 @@ def test_fingerprints(docs):
     rows = {r.doc_id: r for r in spotsigs.edit_report(docs(texts)).collect()}
     assert rows[2].fingerprint == rows[3].fingerprint and rows[2].near_next == rows[0].near_next == 1
     assert 0 < rows[2].near_edited <= 1 and rows[5].n_chars == 2
+    assert rows[2].near_group == rows[3].near_group <= 2
     assert spotsigs.edit_report(docs([])).count() == 0
 
 
@@ -107,6 +108,20 @@ def test_near_pairs_equal_brute_force(docs):
     sets = [(i, set(s)) for s, i in sets.items()]
     expected = {(a, b) for a, s in sets for b, t in sets if a < b and 100 * len(s & t) >= 80 * len(s | t)}
     assert {(r.a, r.b) for r in spotsigs.near_pairs(prints).collect()} == expected and expected
+    group = {i: i for i, _ in sets}
+    for a, b in expected:
+        low, high = sorted((group[a], group[b]))
+        group = {i: low if g == high else g for i, g in group.items()}
+    found = {tuple(r.signatures): r.near_group for r in spotsigs.near_groups(prints).collect()}
+    assert found == {tuple(sorted(s)): group[i] for i, s in sets} and len(set(group.values())) > 1
+
+
+def test_next_rows_with_a_far_off_id(spark):
+    ids = [-5, *range(100, 3000, 7), 3000, 10**15, 2**62]
+    rows = spark.createDataFrame([(i, str(i)) for i in reversed(ids)] + [(None, "none")], "doc_id long, text string").repartition(5)
+    found = {r.text: r.next_text for r in spotsigs.with_next(rows, ["text"], each=10).collect()}
+    names = [*map(str, ids), "none"]
+    assert found == dict(zip(names, names[1:] + names[:1]))
 
 
 def test_nearest_equals_brute_force(spark):

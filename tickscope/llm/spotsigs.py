@@ -8,9 +8,15 @@ similarity, and only with sets whose length allows the one that is asked for.
 
 from __future__ import annotations
 
+import json
+from math import isqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickscope.llm.jaccard import alike, can_be_alike, components
+from tickscope.session import ensure_checkpoint_dir
+
 #: Common words of English, German, French and Spanish: the anchors. They are never part of a chain.
 COMMON = (
     "the of and to in is a an that it for was on are as with be by at this from or have not "
@@ -65,17 +71,68 @@ def near_pairs(prints: DataFrame, percent: int = 80) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness").distinct()
 
 
+def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
+    """Links different fingerprints with a likeness of ``percent`` or more; returns ``signatures`` and ``near_group``.
+
+    There is a row for each distinct fingerprint. ``near_group`` is the smallest
+    doc_id that links lead to. Rows without a doc_id take no part. Two sets are
+    compared if their lengths allow it and they share one of their rarest
+    signatures, first with one set of each list, then only across groups.
+    """
+    ensure_checkpoint_dir(prints.sparkSession)
+    named = prints.where("doc_id is not null").groupBy("signatures").agg(F.min("doc_id").alias("id")).checkpoint()
+    every = named.select("id", F.size("signatures").alias("n"), F.explode("signatures").alias("token"))
+    held = every.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").checkpoint()
+    sets = every.join(held, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("found"))
+    sets = sets.where(F.size("found") * 100 >= F.col("n") * percent).select("id", "n", F.col("found.token").alias("tokens")).checkpoint()
+    # Those that no other set has come first, so fewer of the others need an entry.
+    alone = F.col("n") - F.size("tokens")
+    depth = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
+    index = sets.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("tokens", F.lit(1), depth.cast("int"))).alias("at", "token"))
+    index = index.select("token", "id", "n", (F.col("alone") + F.col("at")).alias("at"))
+    heads = index.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("head"), F.count("*").alias("entries")).where("entries > 1")
+    index = index.join(heads.drop("entries"), "token").checkpoint()
+    pairs = index.select("n", "at", F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("head.n").alias("m"), F.col("head.at").alias("j"))
+    links = alike(pairs.where(can_be_alike("n", "m", "at", "j", percent) & (F.col("a") != F.col("b"))).select("a", "b").distinct(), sets, percent)
+    links = links.checkpoint()
+    groups = components(links)
+
+    index = index.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # One entry stands for all of a group with the same length and place.
+    blocks = index.groupBy("token", "n", "at", "component").agg(F.collect_set("id").alias("ids"))
+    one = blocks.select("token", "n", "at", F.col("component").alias("group_a"), F.col("ids").alias("of_a"))
+    two = blocks.select("token", F.col("n").alias("m"), F.col("at").alias("j"), F.col("component").alias("group_b"), F.col("ids").alias("of_b"))
+    rest = one.join(two, "token").where(can_be_alike("n", "m", "at", "j", percent) & (F.col("group_a") < F.col("group_b")))
+    rest = rest.select(F.explode("of_a").alias("a"), "of_b").select("a", F.explode("of_b").alias("b")).distinct()
+    groups = components(links.union(alike(rest, sets, percent)))
+    return named.join(groups, "id", "left").select("signatures", F.coalesce("component", "id").alias("near_group"))
+
+
+def range_number(number, bounds: list[int]):
+    """How many of the ascending ``bounds`` are not above a number."""
+    if not bounds:
+        return F.lit(0)
+    step = isqrt(len(bounds)) + 1
+    parts = [bounds[i : i + step] for i in range(0, len(bounds), step)]
+    upto = lambda of: F.size(F.filter(of, lambda b: b <= number))
+    part = upto(F.from_json(F.lit(json.dumps([p[0] for p in parts])), "array<long>"))
+    inside = F.get(F.from_json(F.lit(json.dumps(parts)), "array<array<long>>"), part - 1)
+    return F.when(part > 0, (part - 1) * step + upto(inside)).otherwise(0)
+
+
 def with_next(rows: DataFrame, columns: list[str], each: int = 1000, most: int = 100_000) -> DataFrame:
     """Adds ``next_...`` of the row that follows by doc_id; after the last comes the first.
 
-    Rows are dealt into ranges of ids, about ``each`` to a range and ``most``
-    ranges at most. The first row of a range is also sent to the range before it,
-    as that one's last successor. Null ids come last.
+    Rows are dealt into ranges of ids with about ``each`` rows, and ``most`` ranges at
+    most. The first row of a range is also sent to the range before it, as that
+    one's last successor. Null ids come last.
     """
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
+    n = rows.count()
     ranges = max(1, min(most, n // each))
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    at = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(ranges - 1)).cast("long")
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = rows.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares, 10 * ranges)).first()[0] if shares else []
+    bounds = sorted(set(bounds or []))
+    at = F.when(F.col("doc_id").isNull(), len(bounds)).otherwise(range_number(F.col("doc_id").cast("long"), bounds)).cast("long")
     rows = rows.withColumn("_range", at).withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST)))
     firsts = rows.groupBy("_range").agg(F.min("_key").alias("_key"))
     by_range = Window.orderBy("_range")  # over one row for each range
@@ -95,15 +152,19 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """How fingerprints react when half of a text is replaced by the next document's, and how alike the next one is.
 
     The last half of each text's characters gives way to as many of the next
-    document, or all that it has.
+    document, or all that it has. ``near_group`` is the smallest doc_id that links
+    between near fingerprints lead to (see :func:`near_groups`).
     """
+    groups = near_groups(fingerprints(docs.select(F.col("doc_id").cast("long"), "text")))
     rows = fingerprints(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     rows = with_next(rows, ["text", "signatures"])
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half)))
     rows = rows.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "signatures", "next_signatures", signatures(F.col("edited")).alias("edited_signatures"))
+    rows = rows.join(groups, "signatures", "left")
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", as_text("signatures").alias("fingerprint"), as_text("edited_signatures").alias("edited_fingerprint"),
         likeness("signatures", "edited_signatures").alias("near_edited"), likeness("signatures", "next_signatures").alias("near_next"),
+        F.when(F.col("doc_id").isNotNull(), F.col("near_group")).alias("near_group"),
     )

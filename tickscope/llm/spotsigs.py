@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.llm.jaccard import alike, can_be_alike, components
-from tickscope.session import ensure_checkpoint_dir
+from tickscope.llm.store import stored
 
 #: Common words of English, German, French and Spanish: the anchors. They are never part of a chain.
 COMMON = (
@@ -25,6 +25,8 @@ COMMON = (
     "el los las del y en un una es que por con para se no lo su"
 ).split()
 LARGEST = (1 << 63) - 1
+#: Signatures are counted in so many slots.
+SLOTS = 1 << 16
 
 
 def signatures(text):
@@ -32,7 +34,7 @@ def signatures(text):
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     # A star stands for each common word, without a space before it: " a fox*** house* red ".
     marked = F.regexp_replace(words, " (?:" + "|".join(sorted(set(COMMON))) + ")(?= )", "*")
-    chains = F.regexp_extract_all(marked, F.lit(r"\*+(?= ([^ *]+\** [^ *]+))"), F.lit(1))
+    chains = F.regexp_extract_all(marked, F.lit(r"(?<!\*)\*++(?= ([^ *]+\** [^ *]+))"), F.lit(1))
     found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit("*"), F.lit(""))))))
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
 
@@ -71,6 +73,20 @@ def near_pairs(prints: DataFrame, percent: int = 80) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness").distinct()
 
 
+def commonness(sets: DataFrame):
+    """An expression of ``token``: roughly how many sets hold it, as a byte that grows with their number.
+
+    Signatures are counted by slot, so the counts have a fixed size however many
+    signatures there are. One may look commoner than it is, never rarer.
+    """
+    slot = lambda token: F.pmod(token, F.lit(SLOTS))
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy(slot(F.col("token")).alias("slot")).count().collect()
+    levels = bytearray(SLOTS)
+    for r in counts:
+        levels[r["slot"]] = r["count"].bit_length()
+    return lambda token: F.substring(F.lit(bytes(levels)), slot(token) + 1, F.lit(1))
+
+
 def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     """Links different fingerprints with a likeness of ``percent`` or more; returns ``signatures`` and ``near_group``.
 
@@ -79,22 +95,17 @@ def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     compared if their lengths allow it and they share one of their rarest
     signatures, first with one set of each list, then only across groups.
     """
-    ensure_checkpoint_dir(prints.sparkSession)
-    named = prints.where("doc_id is not null").groupBy("signatures").agg(F.min("doc_id").alias("id")).checkpoint()
-    every = named.select("id", F.size("signatures").alias("n"), F.explode("signatures").alias("token"))
-    held = every.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").checkpoint()
-    sets = every.join(held, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("found"))
-    sets = sets.where(F.size("found") * 100 >= F.col("n") * percent).select("id", "n", F.col("found.token").alias("tokens")).checkpoint()
-    # Those that no other set has come first, so fewer of the others need an entry.
-    alone = F.col("n") - F.size("tokens")
-    depth = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
-    index = sets.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("tokens", F.lit(1), depth.cast("int"))).alias("at", "token"))
-    index = index.select("token", "id", "n", (F.col("alone") + F.col("at")).alias("at"))
+    named = prints.where("doc_id is not null").groupBy(F.col("signatures").alias("tokens")).agg(F.min("doc_id").alias("id"))
+    named = stored(named.select("id", F.size("tokens").alias("n"), "tokens"), "fingerprints")
+    level = commonness(named)
+    rarest = F.array_sort(F.transform("tokens", lambda t: F.struct(level(t).alias("level"), t.alias("token"))))
+    depth = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    index = named.select("id", "n", F.posexplode(F.slice(rarest["token"], F.lit(1), depth.cast("int"))).alias("at", "token"))
     heads = index.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("head"), F.count("*").alias("entries")).where("entries > 1")
-    index = index.join(heads.drop("entries"), "token").checkpoint()
+    index = stored(index.join(heads.drop("entries"), "token"), "signatures")
     pairs = index.select("n", "at", F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("head.n").alias("m"), F.col("head.at").alias("j"))
-    links = alike(pairs.where(can_be_alike("n", "m", "at", "j", percent) & (F.col("a") != F.col("b"))).select("a", "b").distinct(), sets, percent)
-    links = links.checkpoint()
+    pairs = pairs.where(can_be_alike("n", "m", "at", "j", percent) & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    links = stored(alike(pairs, named, percent), "links")
     groups = components(links)
 
     index = index.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -104,8 +115,8 @@ def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     two = blocks.select("token", F.col("n").alias("m"), F.col("at").alias("j"), F.col("component").alias("group_b"), F.col("ids").alias("of_b"))
     rest = one.join(two, "token").where(can_be_alike("n", "m", "at", "j", percent) & (F.col("group_a") < F.col("group_b")))
     rest = rest.select(F.explode("of_a").alias("a"), "of_b").select("a", F.explode("of_b").alias("b")).distinct()
-    groups = components(links.union(alike(rest, sets, percent)))
-    return named.join(groups, "id", "left").select("signatures", F.coalesce("component", "id").alias("near_group"))
+    groups = components(links.union(alike(rest, named, percent)))
+    return named.join(groups, "id", "left").select(F.col("tokens").alias("signatures"), F.coalesce("component", "id").alias("near_group"))
 
 
 def range_number(number, bounds: list[int]):

@@ -128,7 +128,8 @@ def test_nearest_equals_brute_force(spark):
     random.seed(4)
     rows = [(i, [random.choice([-1.0, -0.5, 0.0, 0.3, 0.9]) for _ in range(6)]) for i in range(300)]
     odd = [(900, None), (901, [0.1, None] * 3), (902, [float("nan")] * 6), (903, [1.0, 2.0]), (904, [])]
-    table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<float>")
+    again = [*rows[:60], (50, [9.0] * 6), (7, [9.0] * 6)]  # the least vector of an id counts
+    table = spark.createDataFrame([*rows, *odd, *again], "vec_id long, embedding array<float>")
     found = topk.nearest(table, table.where("vec_id % 50 = 0"), 5).collect()
     whole = {i: [int(256 * x // 1) for x in map(float, spark_float(v))] for i, v in rows}
     expected = set()

@@ -114,14 +114,17 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -
     """For each row of ``queries``, the ``k`` rows with the highest inner product: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding. A query isn't compared with rows of
-    its own vec_id or of another length; ties go to the smaller vec_id. Queries
-    go out in blocks of at most 4096, each against all rows.
+    its own vec_id or of another length; ties go to the smaller vec_id. Rows with
+    the same vec_id count once in either table, with the least of their vectors.
+    Queries go out in blocks of at most 4096, each against all rows.
     """
     spark = rows.sparkSession
-    rows, queries = whole_vectors(rows, scale), whole_vectors(queries, scale)
+    rows = whole_vectors(rows, scale)
+    queries = whole_vectors(queries, scale).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n, q = rows.count(), queries.count()
     blocks, turns = max(1, -(-n // BLOCK_ROWS)), max(1, -(-q // QUERY_ROWS * 5 // 4))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).repartition("block")
+    rows = rows.groupBy("block", "vec_id").agg(F.min("vector").alias("vector"))
     schema = "query_id long, vec_id long, score long"
     out = fresh_dir(spark, "nearest")
     for turn in range(turns):

@@ -112,7 +112,8 @@ def test_near_pairs_equal_brute_force(docs):
     for a, b in expected:
         low, high = sorted((group[a], group[b]))
         group = {i: low if g == high else g for i, g in group.items()}
-    found = {tuple(r.signatures): r.near_group for r in spotsigs.near_groups(prints).collect()}
+    named = prints.select("signatures", spotsigs.digest("signatures").alias("digest")).distinct()
+    found = {tuple(r.signatures): r.near_group for r in named.join(spotsigs.near_groups(prints), "digest").collect()}
     assert found == {tuple(sorted(s)): group[i] for i, s in sets} and len(set(group.values())) > 1
 
 

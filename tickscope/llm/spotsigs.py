@@ -48,6 +48,11 @@ def as_text(found):
     return F.array_join(F.col(found).cast("array<string>"), " ")
 
 
+def digest(found):
+    """128 bits that stand for a fingerprint where it would be long to send."""
+    return F.struct(F.xxhash64(found).alias("a"), F.xxhash64(F.lit(1), found).alias("b"))
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Adds ``signatures`` to every row; null texts count as empty. An existing column of that name is replaced."""
     return docs.withColumn("signatures", signatures(F.coalesce("text", F.lit(""))))
@@ -87,10 +92,17 @@ def commonness(sets: DataFrame):
     return lambda token: F.substring(F.lit(bytes(levels)), slot(token) + 1, F.lit(1))
 
 
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are alike; only the sets that stand in one are sent."""
+    pairs = stored(pairs, "candidates")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    return stored(alike(pairs, stored(sets.join(ids, "id", "left_semi"), "compared"), percent), "links")
+
+
 def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
-    """Links different fingerprints with a likeness of ``percent`` or more; returns ``signatures`` and ``near_group``.
+    """Links different fingerprints with a likeness of ``percent`` or more; returns ``digest`` and ``near_group``.
 
-    There is a row for each distinct fingerprint. ``near_group`` is the smallest
+    There is a row for each distinct fingerprint, named by its :func:`digest`. ``near_group`` is the smallest
     doc_id that links lead to. Rows without a doc_id take no part. Two sets are
     compared if their lengths allow it and they share one of their rarest
     signatures, first with one set of each list, then only across groups.
@@ -105,7 +117,7 @@ def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     index = stored(index.join(heads.drop("entries"), "token"), "signatures")
     pairs = index.select("n", "at", F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("head.n").alias("m"), F.col("head.at").alias("j"))
     pairs = pairs.where(can_be_alike("n", "m", "at", "j", percent) & (F.col("a") != F.col("b"))).select("a", "b").distinct()
-    links = stored(alike(pairs, named, percent), "links")
+    links = linked(pairs, named, percent)
     groups = components(links)
 
     index = index.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -115,8 +127,9 @@ def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     two = blocks.select("token", F.col("n").alias("m"), F.col("at").alias("j"), F.col("component").alias("group_b"), F.col("ids").alias("of_b"))
     rest = one.join(two, "token").where(can_be_alike("n", "m", "at", "j", percent) & (F.col("group_a") < F.col("group_b")))
     rest = rest.select(F.explode("of_a").alias("a"), "of_b").select("a", F.explode("of_b").alias("b")).distinct()
-    groups = components(links.union(alike(rest, named, percent)))
-    return named.join(groups, "id", "left").select(F.col("tokens").alias("signatures"), F.coalesce("component", "id").alias("near_group"))
+    groups = components(links.union(linked(rest, named, percent)))
+    named = named.select("id", digest("tokens").alias("digest")).join(groups, "id", "left")
+    return stored(named.select("digest", F.coalesce("component", "id").alias("near_group")), "groups")
 
 
 def range_number(number, bounds: list[int]):
@@ -173,9 +186,11 @@ def edit_report(docs: DataFrame) -> DataFrame:
     half = F.floor(n / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half)))
     rows = rows.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "signatures", "next_signatures", signatures(F.col("edited")).alias("edited_signatures"))
-    rows = rows.join(groups, "signatures", "left")
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256", as_text("signatures").alias("fingerprint"), as_text("edited_signatures").alias("edited_fingerprint"),
+    rows = rows.select(
+        "doc_id", "n_chars", "edited_sha256", "signatures", "edited_signatures", digest("signatures").alias("digest"),
         likeness("signatures", "edited_signatures").alias("near_edited"), likeness("signatures", "next_signatures").alias("near_next"),
-        F.when(F.col("doc_id").isNotNull(), F.col("near_group")).alias("near_group"),
+    )
+    return rows.join(groups, "digest", "left").select(
+        "doc_id", "n_chars", "edited_sha256", as_text("signatures").alias("fingerprint"), as_text("edited_signatures").alias("edited_fingerprint"),
+        "near_edited", "near_next", F.when(F.col("doc_id").isNotNull(), F.col("near_group")).alias("near_group"),
     )

@@ -194,3 +194,25 @@ def test_an_index_that_never_moves_has_no_correlation(spark):
     assert n == 4 and abs(correlation - 1) < 1e-12 and abs(beta - 0.5) < 1e-12
     assert found == {("AAA", "^FLAT"): (4, None, None), ("^UP", "^FLAT"): (4, None, None), ("^FLAT", "^UP"): (4, None, 0.0),
                      ("NEW", "^UP"): (1, None, None), ("NEW", "^FLAT"): (1, None, None)}
+
+
+def test_few_new_ticks_take_few_tasks(spark):
+    path, group, setting = fresh_dir(spark, "kept"), fresh_dir(spark, "group"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64")
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        for run in range(2):
+            K.add_ticks(spark, path, spark.createDataFrame([tick(m, 100.0 + m) for m in range(9)], TICK_SCHEMA), run)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(setting, before)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup(group) for s in seen.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s and s.numCompletedTasks) < 64
+
+
+def test_kept_table_tells_the_earliest_new_tick(spark):
+    path, ticks = fresh_dir(spark, "kept"), spark.createDataFrame([tick(5, 1.0), tick(3, 2.0)], TICK_SCHEMA)
+    first = int((NOON + dt.timedelta(minutes=3)).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert [K.add_ticks(spark, path, ticks, 0) for _ in range(2)] == [first, first]  # a repeated run too

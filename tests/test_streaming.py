@@ -8,6 +8,7 @@ import statistics
 import uuid
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickscope.operators.lines import decode_metric_lines, latest_metric_revisions, malformed_metric_lines
@@ -15,6 +16,7 @@ from tickscope.operators.metrics import window_metrics, with_pct_change
 from tickscope.plans import stream_jobs as S
 from tickscope.schemas import TICK_COLUMNS, TICK_SCHEMA, WINDOW_METRICS_SCHEMA
 from tickscope.session import shared_dir
+from tickscope.sources.files import names_in
 
 DAY = dt.datetime(2024, 1, 2)
 
@@ -307,3 +309,23 @@ def test_oversized_status_is_malformed(spark):
     rows = spark.createDataFrame([(0, DAY, x) for x in lines], "batch_id long, received_at timestamp, line string")
     assert [r["line"] for r in malformed_metric_lines(rows).collect()] == lines[:1]
     assert decode_metric_lines(rows).count() == 1
+
+
+@pytest.fixture
+def many_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64")
+    yield
+    assert spark.conf.get(name) == "64"
+    spark.conf.set(name, before)
+
+
+def state_partitions(work):
+    return len([n for n in names_in(f"{work}/checkpoint/state/0") if n.isdigit()])
+
+
+def test_append_stream_splits_its_state_by_cores(spark, many_partitions):
+    work = scratch(spark, "append-cores")
+    S.append_metrics_from_files(spark, staged_late_data(spark)[0], work=work)
+    assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism

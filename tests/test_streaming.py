@@ -329,3 +329,9 @@ def test_append_stream_splits_its_state_by_cores(spark, many_partitions):
     work = scratch(spark, "append-cores")
     S.append_metrics_from_files(spark, staged_late_data(spark)[0], work=work)
     assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism
+
+
+def test_update_stream_splits_its_state_by_cores(spark, many_partitions):
+    work = scratch(spark, "update-cores")
+    S.update_metrics_from_files(spark, staged_late_data(spark)[0], work=work)
+    assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism

@@ -335,3 +335,9 @@ def test_update_stream_splits_its_state_by_cores(spark, many_partitions):
     work = scratch(spark, "update-cores")
     S.update_metrics_from_files(spark, staged_late_data(spark)[0], work=work)
     assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism
+
+
+def test_percent_changes_split_their_state_by_cores(spark, many_partitions):
+    work = scratch(spark, "change-cores")
+    S.changes_from_ticks(spark, staged_late_data(spark)[0], work=work)
+    assert 0 < state_partitions(f"{work}/changes") <= spark.sparkContext.defaultParallelism

@@ -341,3 +341,17 @@ def test_percent_changes_split_their_state_by_cores(spark, many_partitions):
     work = scratch(spark, "change-cores")
     S.changes_from_ticks(spark, staged_late_data(spark)[0], work=work)
     assert 0 < state_partitions(f"{work}/changes") <= spark.sparkContext.defaultParallelism
+
+
+def changes_of_many_tickers(spark):
+    folder = scratch(spark, "tickers")
+    for i in range(2):
+        when = DAY.replace(hour=10 + i)
+        write_tick_file(folder, i, [(when, p, p, p, p, 1.0, f"T{p:.0f}", when, 1) for p in map(float, range(1, 101))])
+    return S.changes_from_ticks(spark, folder)
+
+
+def test_alerts_take_no_more_batches_than_cores(spark, many_partitions):
+    work = scratch(spark, "alert-batches")
+    S.alerts_from_files(spark, changes_of_many_tickers(spark), work=work)
+    assert 0 < len([n for n in names_in(f"{work}/checkpoint/commits") if n.isdigit()]) <= spark.sparkContext.defaultParallelism

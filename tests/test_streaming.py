@@ -355,3 +355,9 @@ def test_alerts_take_no_more_batches_than_cores(spark, many_partitions):
     work = scratch(spark, "alert-batches")
     S.alerts_from_files(spark, changes_of_many_tickers(spark), work=work)
     assert 0 < len([n for n in names_in(f"{work}/checkpoint/commits") if n.isdigit()]) <= spark.sparkContext.defaultParallelism
+
+
+def test_snapshot_takes_no_more_batches_than_cores(spark, many_partitions):
+    work = scratch(spark, "snapshot-batches")
+    assert S.snapshot_from_files(spark, changes_of_many_tickers(spark), work=work).count() == 100
+    assert 0 < len([n for n in names_in(f"{work}/checkpoint/commits") if n.isdigit()]) <= spark.sparkContext.defaultParallelism

@@ -1,5 +1,6 @@
 """Backfill, late-tick merges, extracts and the dashboard refresh over stored tables."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -132,3 +133,23 @@ def test_old_results_go(spark):
         versions.replace(spark.range(i), table)
     assert versions.read(spark, table).count() == 5
     assert len(names_in(f"{table}/rows")) == 2
+
+
+def test_upsert_works_its_rows_out_once_and_reads_only_touched_partitions(spark):
+    path, seen = fresh_dir(spark, "touched"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = "k int, at int, part timestamp"
+    hours = [dt.datetime(2024, 1, 2, h) for h in range(3)]
+    upsert(spark, path, spark.createDataFrame([(h, 0, hours[h]) for h in range(3)], schema), ["k"], F.col("at"), "part")
+    rows = spark.createDataFrame([(1, 1, hours[1]), (7, 1, hours[1])], schema).mapInPandas(count, schema)
+    upsert(spark, path, rows, ["k"], F.col("at"), "part")
+    assert seen.value == 2
+    assert sorted(versions.read(spark, path).collect()) == [(0, 0, hours[0]), (1, 1, hours[1]), (2, 0, hours[2]), (7, 1, hours[1])]
+    part = versions.read_parts(spark, path, ["2024-01-02 01:00:00"])
+    assert sorted(part.collect()) == [(1, 1, hours[1]), (7, 1, hours[1])]
+    assert all("part=2024-01-02%2001%253A00%253A00" in f for f in part.inputFiles())

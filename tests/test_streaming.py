@@ -361,3 +361,12 @@ def test_snapshot_takes_no_more_batches_than_cores(spark, many_partitions):
     work = scratch(spark, "snapshot-batches")
     assert S.snapshot_from_files(spark, changes_of_many_tickers(spark), work=work).count() == 100
     assert 0 < len([n for n in names_in(f"{work}/checkpoint/commits") if n.isdigit()]) <= spark.sparkContext.defaultParallelism
+
+
+def test_decoded_lines_of_an_hour_take_no_more_files_than_there_are_cores(spark, many_partitions):
+    folder, work = scratch(spark, "lines-cores"), scratch(spark, "decode-cores")
+    rows = [(0, DAY, f"2024-01-02 10:00:00,T{i},{i}.00,—,—,1") for i in range(200)]
+    spark.createDataFrame(rows, "batch_id long, received_at timestamp, line string").coalesce(1).write.mode("append").parquet(folder)
+    table = S.decode_lines_from_files(spark, folder, work=work)
+    assert table.count() == 200
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism

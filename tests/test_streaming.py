@@ -370,3 +370,9 @@ def test_decoded_lines_of_an_hour_take_no_more_files_than_there_are_cores(spark,
     table = S.decode_lines_from_files(spark, folder, work=work)
     assert table.count() == 200
     assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_published_lines_split_their_state_by_cores(spark, many_partitions):
+    work = scratch(spark, "publish-cores")
+    S.publish_lines_from_files(spark, staged_late_data(spark)[0], work=work)
+    assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism

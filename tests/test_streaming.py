@@ -376,3 +376,13 @@ def test_published_lines_split_their_state_by_cores(spark, many_partitions):
     work = scratch(spark, "publish-cores")
     S.publish_lines_from_files(spark, staged_late_data(spark)[0], work=work)
     assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism
+
+
+def test_snapshot_takes_no_more_files_than_there_are_cores(spark, many_partitions):
+    folder, work = scratch(spark, "metrics-cores"), scratch(spark, "snapshot-cores")
+    rows = [(DAY, f"T{i}", 1.0, None, None, 1) for i in range(200)]
+    schema = "window_start timestamp, ticker string, avg_price double, volatility double, pct_change double, market_status int"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+    table = S.snapshot_from_files(spark, folder, work=work)
+    assert table.count() == 200
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism

@@ -331,6 +331,12 @@ def test_append_stream_splits_its_state_by_cores(spark, many_partitions):
     assert 0 < state_partitions(work) <= spark.sparkContext.defaultParallelism
 
 
+def test_four_cores_share_a_partition_of_the_open_windows(spark, many_partitions):
+    work = scratch(spark, "append-shared")
+    S.append_metrics_from_files(spark, staged_late_data(spark)[0], work=work)
+    assert 0 < state_partitions(work) <= max(spark.sparkContext.defaultParallelism // 4, 1)
+
+
 def test_update_stream_splits_its_state_by_cores(spark, many_partitions):
     work = scratch(spark, "update-cores")
     S.update_metrics_from_files(spark, staged_late_data(spark)[0], work=work)

@@ -4,6 +4,8 @@ import re
 import pytest
 
 from tickscope.llm import chat, langid, pii, spotsigs, topk, toxicity
+from tickscope.session import shared_dir
+from tickscope.sources.files import names_in
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -117,6 +119,17 @@ def test_near_pairs_equal_brute_force(docs):
     assert found == {tuple(sorted(s)): group[i] for i, s in sets} and len(set(group.values())) > 1
 
 
+def test_sets_that_share_one_rare_signature_are_not_sent_whole(spark, docs):
+    random.seed(3)
+    pool = [f"the w{i} v{i}" for i in range(200)]
+    texts = [" ".join([f"the r{i} r{i} the r{i + 1} r{i + 1}", *random.sample(pool, 20)]) for i in range(60)]
+    tables = f"{shared_dir(spark)}/tickscope"
+    before = set(names_in(tables))
+    assert spotsigs.near_groups(spotsigs.fingerprints(docs(texts))).select("near_group").distinct().count() == 60
+    sent = [n for n in names_in(tables) if n.startswith("compared-") and n not in before]
+    assert sent and [spark.read.parquet(f"{tables}/{n}").count() for n in sent] == [0] * len(sent)
+
+
 def test_next_rows_with_a_far_off_id(spark):
     ids = [-5, *range(100, 3000, 7), 3000, 10**15, 2**62]
     rows = spark.createDataFrame([(i, str(i)) for i in reversed(ids)] + [(None, "none")], "doc_id long, text string").repartition(5)

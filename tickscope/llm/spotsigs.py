@@ -92,9 +92,20 @@ def commonness(sets: DataFrame):
     return lambda token: F.substring(F.lit(bytes(levels)), slot(token) + 1, F.lit(1))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are alike; only the sets that stand in one are sent."""
-    pairs = stored(pairs, "candidates")
+def may_be_alike(pairs: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose ``rarest`` signatures alone show that they aren't alike.
+
+    Both lists follow one order. What two sets have in common is in both lists or
+    comes after the one that ends first, so it can't be more than these together.
+    """
+    one, two = (rarest.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("rarest").alias(f"of_{x}")) for x in "ab")
+    most = F.size(F.array_intersect("of_a", "of_b")) + F.greatest(F.col("n_a") - F.size("of_a"), F.col("n_b") - F.size("of_b"))
+    return pairs.join(one, "a").join(two, "b").where(most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def linked(pairs: DataFrame, sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are alike. A set goes along with each of its pairs, so whole ones are only sent for pairs that may be."""
+    pairs = stored(may_be_alike(pairs, rarest, percent), "candidates")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     return stored(alike(pairs, stored(sets.join(ids, "id", "left_semi"), "compared"), percent), "links")
 
@@ -110,14 +121,15 @@ def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     named = prints.where("doc_id is not null").groupBy(F.col("signatures").alias("tokens")).agg(F.min("doc_id").alias("id"))
     named = stored(named.select("id", F.size("tokens").alias("n"), "tokens"), "fingerprints")
     level = commonness(named)
-    rarest = F.array_sort(F.transform("tokens", lambda t: F.struct(level(t).alias("level"), t.alias("token"))))
+    ordered = F.array_sort(F.transform("tokens", lambda t: F.struct(level(t).alias("level"), t.alias("token"))))
     depth = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    index = named.select("id", "n", F.posexplode(F.slice(rarest["token"], F.lit(1), depth.cast("int"))).alias("at", "token"))
+    rarest = stored(named.select("id", "n", F.slice(ordered["token"], F.lit(1), depth.cast("int")).alias("rarest")), "rarest")
+    index = rarest.select("id", "n", F.posexplode("rarest").alias("at", "token"))
     heads = index.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("head"), F.count("*").alias("entries")).where("entries > 1")
     index = stored(index.join(heads.drop("entries"), "token"), "signatures")
     pairs = index.select("n", "at", F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("head.n").alias("m"), F.col("head.at").alias("j"))
     pairs = pairs.where(can_be_alike("n", "m", "at", "j", percent) & (F.col("a") != F.col("b"))).select("a", "b").distinct()
-    links = linked(pairs, named, percent)
+    links = linked(pairs, named, rarest, percent)
     groups = components(links)
 
     index = index.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -127,7 +139,7 @@ def near_groups(prints: DataFrame, percent: int = 80) -> DataFrame:
     two = blocks.select("token", F.col("n").alias("m"), F.col("at").alias("j"), F.col("component").alias("group_b"), F.col("ids").alias("of_b"))
     rest = one.join(two, "token").where(can_be_alike("n", "m", "at", "j", percent) & (F.col("group_a") < F.col("group_b")))
     rest = rest.select(F.explode("of_a").alias("a"), "of_b").select("a", F.explode("of_b").alias("b")).distinct()
-    groups = components(links.union(linked(rest, named, percent)))
+    groups = components(links.union(linked(rest, named, rarest, percent)))
     named = named.select("id", digest("tokens").alias("digest")).join(groups, "id", "left")
     return stored(named.select("digest", F.coalesce("component", "id").alias("near_group")), "groups")
 
